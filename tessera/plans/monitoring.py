@@ -160,3 +160,16 @@ SELECT backend, count(*) AS sessions, CAST(sum(bytes_in) AS BIGINT) AS bytes_in,
        CASE WHEN sum(sum(bytes_in)) OVER () <> 0 THEN sum(bytes_in) / sum(sum(bytes_in)) OVER () END AS share_in
 FROM ({_REQUESTS_SQL}) GROUP BY backend
 """
+
+HEALTH_STATES_STREAM_SQL = f"""
+WITH s AS ({BACKEND_HEALTH_STATES_SQL}),
+     c AS (SELECT *, lag(state) OVER (PARTITION BY server ORDER BY ts) AS prev_state FROM s)
+SELECT backend, server, count(*) AS probes,
+       count(*) FILTER (WHERE state = 'down' AND coalesce(prev_state, 'up') = 'up') AS down_episodes,
+       arg_max(state, ts) AS last_state, max(ts) AS last_ts
+FROM c GROUP BY backend, server
+"""
+
+HIT_COUNTER_STREAM_SQL = """
+SELECT split_part(path, '?', 1) AS page, count(DISTINCT request_id) AS hits FROM proxy_requests GROUP BY 1
+"""

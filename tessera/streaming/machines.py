@@ -1,0 +1,66 @@
+"""State machines run per key by ``ordered_state.run_ordered`` (times in epoch microseconds)."""
+
+from __future__ import annotations
+
+import math
+
+from tessera.streaming.ordered_state import Machine
+
+HOLD_US = 5 * 60 * 1_000_000
+
+
+def _health_init() -> dict:
+    return {"backend": None, "probes": 0, "downs": 0, "state": "up", "last_ts": None, "prev_ok": None}
+
+
+def _health_step(st: dict, t: int, event: tuple) -> list[tuple]:
+    backend, ok = event
+    new = "down" if (not ok and st["prev_ok"] is False) else "up"
+    if new == "down" and st["state"] == "up":
+        st["downs"] += 1
+    st.update(backend=backend, probes=st["probes"] + 1, state=new, last_ts=t, prev_ok=bool(ok))
+    return []
+
+
+def _health_snapshot(st: dict) -> list[tuple]:
+    if not st["probes"]:
+        return []
+    return [(st["backend"], st["probes"], st["downs"], st["state"], st["last_ts"])]
+
+
+# Load-balancer health: down at the second of two consecutive failed probes, up at the next success.
+HEALTH = Machine(_health_init, _health_step, _health_snapshot)
+HEALTH_OUTPUT = ("server string, backend string, probes long, down_episodes long, last_state string, "
+                 "last_ts_us long, final boolean, version long")
+
+
+def _alert_init() -> dict:
+    return {"start": None, "fired": None, "last": None, "n": 0}
+
+
+def _alert_step(st: dict, t: int, event: tuple, hold_us: int = HOLD_US) -> list[tuple]:
+    (up,) = event
+    down = up is not None and not math.isnan(up) and up < 1.0
+    if down:
+        if st["start"] is None:
+            st.update(start=t, fired=None, last=t, n=0)
+        st["n"] += 1
+        st["last"] = t
+        if st["fired"] is None and t - st["start"] >= hold_us:
+            st["fired"] = t
+        return []
+    done = [(st["start"], st["fired"], st["last"], st["n"])] if st["start"] is not None and st["fired"] else []
+    st.update(_alert_init())
+    return done
+
+
+def _alert_snapshot(st: dict) -> list[tuple]:
+    if st["start"] is not None and st["fired"] is not None:
+        return [(st["start"], st["fired"], st["last"], st["n"])]
+    return []
+
+
+# InstanceDown: a down run (up < 1; NaN is not down) fires once it has held for five minutes.
+ALERTS = Machine(_alert_init, _alert_step, _alert_snapshot)
+ALERT_OUTPUT = ("job string, instance string, run_start_us long, fired_at_us long, last_down_us long, "
+                "down_samples long, final boolean, version long")

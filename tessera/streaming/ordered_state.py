@@ -1,0 +1,98 @@
+"""Per-key state machines over out-of-order event streams (``applyInPandasWithState``).
+
+Events of a key are buffered in its state until the watermark passes them;
+then they are applied in event-time order and the key's committed state
+advances. Events still in the buffer are applied to a copy of the committed
+state to emit an up-to-date provisional result every batch, so the output is
+current even before the watermark moves. An event at or behind the committed
+position is a repeat (same time) or too late, and is dropped.
+
+A machine is a ``Machine`` of plain functions over a dict ``state`` and one
+event; ``snapshot`` turns a state (committed or provisional) into output rows.
+Event times reach the functions as microseconds since the epoch (a long
+column computed on the JVM side), so no time-zone conversion is involved.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+@dataclass
+class Machine:
+    """``init() -> state``; ``step(state, ts_us, event) -> list of finished rows``; ``snapshot(state) -> rows``."""
+
+    init: Callable[[], dict]
+    step: Callable[[dict, int, tuple], list[tuple]]
+    snapshot: Callable[[dict], list[tuple]]
+
+
+STATE_SCHEMA = "machine string, pos long, buffer string, version long"
+
+
+def run_ordered(events: DataFrame, keys: list[str], ts: str, values: list[str], machine: Machine,
+                output_schema: str) -> DataFrame:
+    """Apply ``machine`` per key in ``ts`` order (``ts``: a long of epoch microseconds).
+
+    ``events`` must carry a watermark on its event-time column.
+
+    Output rows are the key, a machine row, ``final`` (a finished row that
+    never changes) and ``version`` (a per-key counter: the newest version's
+    provisional rows replace older ones; a version with no provisional rows
+    emits one marker row whose machine fields are NULL). The state holds the
+    machine state and the not-yet-committed events, as JSON.
+    """
+    out_cols = [c.strip().split()[0] for c in output_schema.split(",")]
+    width = len(out_cols) - len(keys) - 2
+
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            m_json, pos, buf_json, version = state.get
+            st, buf = json.loads(m_json), {int(t): tuple(v) for t, v in json.loads(buf_json)}
+        else:
+            st, pos, buf, version = machine.init(), -1, {}, 0
+        for pdf in pdfs:
+            for t, *vals in zip(pdf[ts].to_numpy(np.int64), *[pdf[v].tolist() for v in values]):
+                t = int(t)
+                if t > pos and t not in buf:
+                    buf[t] = tuple(vals)
+        wm = state.getCurrentWatermarkMs() * 1000
+        finished: list[tuple] = []
+        for t in sorted(x for x in buf if x <= wm):
+            finished.extend(machine.step(st, t, buf.pop(t)))
+            pos = t
+        provisional = dict(st)
+        pending: list[tuple] = []
+        for t in sorted(buf):
+            pending.extend(machine.step(provisional, t, buf[t]))
+        pending.extend(machine.snapshot(provisional))
+        version += 1
+        rows = [(*key, *r, True, version) for r in finished] + [(*key, *r, False, version) for r in pending]
+        if not pending:
+            rows.append((*key, *([None] * width), False, version))
+        state.update((json.dumps(st), pos, json.dumps(sorted(buf.items())), version))
+        if buf:
+            state.setTimeoutTimestamp(max(min(buf) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(rows, columns=out_cols)
+
+    return events.groupBy(*keys).applyInPandasWithState(
+        fn, output_schema, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+
+
+def provisional_result(rows: DataFrame, keys: list[str], key_cols: list[str]) -> DataFrame:
+    """Final rows plus the newest provisional rows of every key (the stream's current answer)."""
+    newest = F.max("version").over(Window.partitionBy(*keys))
+    current = rows.withColumn("_newest", newest)
+    keep = F.col("final") | (F.col("version") == F.col("_newest"))
+    present = F.lit(True)
+    for c in key_cols:
+        present = present & F.col(c).isNotNull()
+    return current.where(keep & present).drop("_newest")
