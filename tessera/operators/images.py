@@ -124,13 +124,33 @@ def visible_mask_pixels(masks: DataFrame) -> DataFrame:
         per_image, "image_id long, mask_id int, rank int, set_pixels long, visible_pixels long")
 
 
+OUTPUT_BATCH_BYTES = 64 << 20
+
+
+def _chunked(rows: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Group output rows into frames of about ``OUTPUT_BATCH_BYTES`` of binary payload."""
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        size += sum(len(v) for v in row.values() if isinstance(v, (bytes, bytearray)))
+        if size >= OUTPUT_BATCH_BYTES:
+            yield pd.DataFrame(chunk, columns=columns)
+            chunk, size = [], 0
+    if chunk:
+        yield pd.DataFrame(chunk, columns=columns)
+
+
 def _map_pictures(pics: DataFrame, fn: Callable[[pd.Series], dict], schema: str) -> DataFrame:
-    """Run ``fn`` on every picture row of Arrow batches; ``fn`` returns the output row."""
+    """Run ``fn`` on every picture row of Arrow batches; ``fn`` returns the output row.
+
+    Output is emitted in bounded frames, so a picture-to-tensor expansion
+    never holds a whole input batch's results in memory at once.
+    """
+    columns = [c.split()[0] for c in schema.split(",")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame([fn(row) for row in pdf.itertuples(index=False)],
-                               columns=[c.split()[0] for c in schema.split(",")])
+            yield from _chunked((fn(row) for row in pdf.itertuples(index=False)), columns)
 
     return pics.mapInPandas(run, schema)
 

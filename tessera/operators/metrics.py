@@ -30,20 +30,26 @@ def score_counts(df: DataFrame, by: list[str], label: str = "label", score: str
 
 
 def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
-    """Exact AUC per group: ``*by, positives, negatives, auc`` (NULL when a class is absent)."""
-    counts = score_counts(df, by, label, score).withColumn("bucket", _score_bucket(F.col(score)))
-    buckets = counts.groupBy(*by, "bucket").agg(F.sum("neg").alias("bucket_neg"))
+    """Exact AUC per group: ``*by, positives, negatives, auc`` (NULL when a class is absent).
+
+    Three shuffles: counts per distinct score (partially aggregated), a
+    window over each (group, bucket)'s distinct scores that also yields the
+    bucket totals, and a prefix over the small per-bucket table.
+    """
+    counts = (df.withColumn("bucket", _score_bucket(F.col(score)))
+                .groupBy(*by, "bucket", score)
+                .agg(F.count_if(F.col(label) == 1.0).alias("pos"),
+                     F.count_if(F.col(label) == 0.0).alias("neg")))
+    ordered = Window.partitionBy(*by, "bucket").orderBy(score)
+    below = F.coalesce(F.sum("neg").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    within = counts.withColumn("credit", F.col("pos").cast("double") * (below + F.col("neg") / F.lit(2.0)))
+    per_bucket = within.groupBy(*by, "bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+                                                  F.sum("credit").alias("credit"))
     prior = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("neg_before_bucket",
-                                 F.coalesce(F.sum("bucket_neg").over(prior), F.lit(0)))
-    within = (Window.partitionBy(*by, "bucket").orderBy(score)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    scored = (counts.join(buckets.drop("bucket_neg"), [*by, "bucket"])
-              .withColumn("neg_below", F.col("neg_before_bucket")
-                          + F.coalesce(F.sum("neg").over(within), F.lit(0))))
-    credit = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))
-    agg = scored.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-                                  F.sum(credit).alias("credit"))
+    neg_before = F.coalesce(F.sum("neg").over(prior), F.lit(0))
+    credited = per_bucket.withColumn("credit", F.col("credit") + F.col("pos").cast("double") * neg_before)
+    agg = credited.groupBy(*by).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+                                    F.sum("credit").alias("credit"))
     return agg.select(*by, F.col("positives").cast("bigint").alias("positives"),
                       F.col("negatives").cast("bigint").alias("negatives"),
                       F.try_divide(F.col("credit"),
@@ -55,25 +61,40 @@ def roc_auc_binned(df: DataFrame, by: list[str], label: str = "label", score: st
                    bins: int = 1000) -> DataFrame:
     """AUC from at most ``bins`` score thresholds per group (exact with fewer distinct scores).
 
-    Thresholds are approximate quantiles of the group's scores; the ROC curve
-    through those thresholds is integrated with the trapezoid rule.
+    Distinct scores are taken in order and cut into ``bins`` runs of about
+    equal row counts (the thresholds sit between runs); the ROC curve through
+    those thresholds is integrated with the trapezoid rule. Row counts below
+    each distinct score come from the same two-level prefix sum as the exact
+    AUC, so no group is ever sorted in one task.
     """
-    probs = [i / bins for i in range(1, bins)]
-    edges = (df.groupBy(*by)
-               .agg(F.percentile_approx(score, probs, 10 * bins).alias("edges"),
-                    F.count_distinct(score).alias("distinct_scores")))
-    binned_score = F.when(F.col("distinct_scores") <= bins, F.col(score)).otherwise(
-        F.size(F.filter(F.array_distinct("edges"), lambda e: e < F.col(score))).cast("double"))
-    tagged = df.join(edges, by).select(*by, label, binned_score.alias(score))
-    return _auc_few_scores(tagged, by, label, score)
-
-
-def _auc_few_scores(df: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
-    """Exact AUC when each group has few distinct scores (here at most the bin count).
-
-    The window orders one group's distinct scores, never its rows.
+    counts = (df.withColumn("bucket", _score_bucket(F.col(score)))
+                .groupBy(*by, "bucket", score)
+                .agg(F.count_if(F.col(label) == 1.0).alias("pos"),
+                     F.count_if(F.col(label) == 0.0).alias("neg")))
+    ordered = Window.partitionBy(*by, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    within = counts.withColumn("rows_in", F.coalesce(F.sum(F.col("pos") + F.col("neg")).over(ordered), F.lit(0)))
+    per_bucket = counts.groupBy(*by, "bucket").agg(F.sum(F.col("pos") + F.col("neg")).alias("b_rows"),
+                                                  F.count(F.lit(1)).alias("b_scores"))
+    prior = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    offsets = per_bucket.select(*by, "bucket",
+                                F.coalesce(F.sum("b_rows").over(prior), F.lit(0)).alias("rows_off"),
+                                F.sum("b_rows").over(whole).alias("n_rows"),
+                                F.sum("b_scores").over(whole).alias("n_scores"))
+    placed = within.join(offsets, [*by, "bucket"])
+    below = F.col("rows_off") + F.col("rows_in")
+    cut = F.floor(below * F.lit(bins) / F.col("n_rows")).cast("double")
+    binned = placed.select(*by, F.when(F.col("n_scores") <= bins, F.col(score)).otherwise(cut).alias("_bin"),
+                           "pos", "neg")
+    per_bin = binned.groupBy(*by, "_bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    return _auc_few_scores(per_bin, by, "_bin")
+
+
+def _auc_few_scores(counts: DataFrame, by: list[str], score: str) -> DataFrame:
+    """Exact AUC from (group, score, pos, neg) counts with few distinct scores per group.
+
+    The window orders one group's distinct scores (at most the bin count), never its rows.
     """
-    counts = score_counts(df, by, label, score)
     below = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     scored = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
     credit = F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))

@@ -82,10 +82,20 @@ class ExactAUCEvaluator(Evaluator):
 
 
 def as_training(df: DataFrame, features: str = "features", key: str = "objID", folds: int = 3,
-                seed: int = SEED) -> DataFrame:
+                seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """``label``, ``features`` as an ML vector and a seeded ``fold`` column from the key."""
     return df.select(key, "label", array_to_vector(F.col(features)).alias("features"),
-                     fold_column(key, folds, seed).alias("fold"))
+                     fold_column(key, folds, seed).alias("fold"), *keep)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has task slots.
+
+    Iterative fits run one task per partition per pass; a small training set
+    read from a single file would otherwise use one core for every pass.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
 
 
 @dataclass
@@ -129,8 +139,8 @@ def run_battery(train: DataFrame, test: DataFrame, models: tuple[str, ...] = DEF
     cached for the duration of the battery and released afterwards.
     """
     spark = train.sparkSession
-    train = train.cache()
-    test = test.cache()
+    train = spread(train).cache()
+    test = spread(test).cache()
     try:
         reports = []
         for name in models:

@@ -19,7 +19,7 @@ from tessera.sources.tables import run_dir
 
 # Features of the classification jobs: every catalogue column except the class, in table order.
 JOB_FEATURES = [f.name for f in SKY_SCHEMA.fields if f.name != "type"]
-PARALLELISM = 8
+PARALLELISM = 4
 
 
 def scaled_rows(df: DataFrame, feats: list[str], scaler: str) -> DataFrame:
@@ -35,8 +35,7 @@ def scaled_rows(df: DataFrame, feats: list[str], scaler: str) -> DataFrame:
 
 def training_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(train, test) as label, features vector and fold."""
-    data = models.as_training(rows, "scaled", "objID", 3, SEED).join(
-        rows.select("objID", "split").dropDuplicates(["objID"]), "objID")
+    data = models.as_training(rows, "scaled", "objID", 3, SEED, keep=("split",))
     return data.where("split = 'train'").drop("split"), data.where("split = 'test'").drop("split")
 
 
@@ -46,7 +45,7 @@ def _measurement_sets(spark: SparkSession, data_dir: str, scaler: str) -> tuple[
 
 def _tune_query(spark: SparkSession, data_dir: str, model: str, scaler: str) -> DataFrame:
     train, _ = _measurement_sets(spark, data_dir, scaler)
-    train = train.cache()
+    train = models.spread(train).cache()
     try:
         table = models.tune(model, train, 3, SEED, PARALLELISM).table
         return spark.createDataFrame(table.collect(), table.schema)

@@ -49,3 +49,21 @@ def compact_by_key(df: DataFrame, path: str, key: str, order_by: list[str],
 def read_compacted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a ``compact_by_key`` output with the declared schema (no type inference of keys)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def merge_parts(df: DataFrame, path: str, order_by: list[str] | None = None, files: int = 1,
+                fmt: str = "parquet") -> None:
+    """Rewrite a dataset's many part files as ``files`` files.
+
+    With ``order_by`` the rows are range-partitioned on it, so file k holds
+    the k-th slice of the order, and sorted within each file; without it the
+    rows are spread evenly. CSV output gets one header per file.
+    """
+    if order_by:
+        out = df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
+    else:
+        out = df.repartition(files)
+    writer = out.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
