@@ -17,17 +17,22 @@ FIVE_MINUTES_US = 5 * 60 * 1_000_000
 
 
 def ordered_position(df: DataFrame, keys: list[str], order: list[str], out: str = "position",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, distinct: bool = False) -> DataFrame:
     """1-based position of every row within its ``keys`` group in ``order`` order.
 
     ``order`` must be a total order within a group (include a unique column).
+    With ``distinct``, rows equal in ``keys`` and ``order`` count once; they
+    are removed inside the range partitions, without a shuffle of their own.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [*keys, *order]
+    ranged = df.repartitionByRange(n, *cols)
+    if distinct:
+        ranged = ranged.dropDuplicates(cols)
     # The local numbering depends on physical partitions and row order, so it
     # is materialised once (a reliable checkpoint in the shared folder) before
     # the offsets are computed from it and joined back to it.
-    tagged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    tagged = (ranged.sortWithinPartitions(*cols)
                 .select("*", F.spark_partition_id().alias("_part"),
                         F.monotonically_increasing_id().alias("_mid"))
                 .checkpoint(eager=True))
@@ -44,10 +49,10 @@ def running_count(events: DataFrame, id_col: str, order_by: list[str], keys: lis
                   out: str = "hits") -> DataFrame:
     """Counter value each event sees after its own increment (1, 2, ...), per key.
 
-    Rows sharing ``id_col`` are one event and count once.
+    Rows sharing ``id_col`` are one event and count once; such rows must be
+    copies (equal keys and order columns), as in a log shipped twice.
     """
-    distinct = events.dropDuplicates([id_col])
-    return ordered_position(distinct, list(keys), [*order_by, id_col], out)
+    return ordered_position(events, list(keys), [*order_by, id_col], out, distinct=True)
 
 
 def page_of(path: Column) -> Column:
