@@ -65,5 +65,6 @@ def merge_parts(df: DataFrame, path: str, order_by: list[str] | None = None, fil
         out = df.repartition(files)
     writer = out.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     writer.save(path)
