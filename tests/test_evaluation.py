@@ -59,3 +59,22 @@ def test_binned_close_to_exact(spark, sf):
     assert exact.keys() == binned.keys()
     for k, v in exact.items():
         assert binned[k] == pytest.approx(v, rel=0.01)
+
+
+def test_agrees_with_spark_evaluators(spark, sf):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    preds = spark.read.parquet(f"{sf}/predictions.parquet")
+    pair = preds.where((F.col("variant") == "standard_scaler") & (F.col("model") == "logistic_regression"))
+    vec = pair.select("label", "prediction",
+                      array_to_vector(F.array(F.lit(1.0) - F.col("score"), F.col("score"))).alias("raw"))
+    exact = metrics.roc_auc(pair, []).first().auc
+    spark_auc = BinaryClassificationEvaluator(rawPredictionCol="raw", numBins=0).evaluate(vec)
+    assert exact == pytest.approx(spark_auc, abs=1e-9)
+    m = metrics.classification_metrics(pair, []).first()
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(vec)
+    rec = MulticlassClassificationEvaluator(metricName="recallByLabel", metricLabel=1.0).evaluate(vec)
+    prec = MulticlassClassificationEvaluator(metricName="precisionByLabel", metricLabel=1.0).evaluate(vec)
+    assert (m.accuracy, m.recall, m.precision) == pytest.approx((acc, rec, prec))
