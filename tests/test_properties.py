@@ -54,7 +54,7 @@ def _py_merge(lines):
 
 @SETTINGS
 @given(rows=COUNT_LINES)
-def test_merge_matches_reference_and_is_idempotent(spark, rows):
+def test_merge_matches_plain_python_and_is_idempotent(spark, rows):
     lines = [f"{w}\t{c}" if tab else f"{w}{c}" for w, c, tab in rows]
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     merged = text.merge_counts(df)
