@@ -1,12 +1,16 @@
 """Feature preparation: assembly, Pearson correlations, pruning, scaling, splitting.
 
-Statistics (moments, min/max, correlations) are single aggregation passes
-whose results are d or d*(d-1)/2 numbers; they come back to the driver as
-literals, so applying a scaler is a plain projection with no join.
+Statistics (moments, min/max, correlations) are aggregation passes whose
+results are d or d x d numbers; they come back to the driver as literals, so
+applying a scaler is a plain projection with no join.
 """
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,25 +38,23 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> Colum
     return F.array(*[F.col(c).cast("double") for c in features]).alias(out)
 
 
-def correlations(df: DataFrame, features: list[str]) -> DataFrame:
-    """Pearson correlation of every unordered pair (``feature_a`` before ``feature_b``).
+def correlation_values(df: DataFrame, features: list[str]) -> list[list[float | None]]:
+    """The d x d Pearson matrix of ``features`` (NULL where a feature is constant).
 
-    One aggregation pass; a constant feature gives NULL, and rounding noise is
-    clamped to [-1, 1].
+    Spark ML computes it from the mean-centred Gramian in two aggregation
+    passes (numerically safe for large ids); only the d x d result reaches
+    the driver. Values are clamped to [-1, 1] against rounding noise.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(features):
-        for b in features[i + 1:]:
-            r = F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
-            clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-            aggs.append(F.when(r.isNotNull(), clamped).alias(f"p{len(pairs)}"))
-            pairs.append((a, b))
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "feature_a string, feature_b string, corr double")
-    wide = df.agg(*aggs)
-    body = ", ".join(f"'{a}', '{b}', p{k}" for k, (a, b) in enumerate(pairs))
-    return wide.selectExpr(f"stack({len(pairs)}, {body}) AS (feature_a, feature_b, corr)")
+    vec = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in features])).alias("v"))
+    matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    return [[None if math.isnan(x) else max(-1.0, min(1.0, float(x))) for x in row] for row in matrix]
+
+
+def correlations(df: DataFrame, features: list[str]) -> DataFrame:
+    """Pearson correlation of every unordered pair (``feature_a`` before ``feature_b``)."""
+    m = correlation_values(df, features)
+    rows = [(a, b, m[i][j]) for i, a in enumerate(features) for j, b in enumerate(features) if i < j]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")
 
 
 def correlation_matrix(df: DataFrame, features: list[str]) -> DataFrame:
@@ -60,13 +62,9 @@ def correlation_matrix(df: DataFrame, features: list[str]) -> DataFrame:
 
     The diagonal is 1.0 for a feature that varies and NULL for a constant one.
     """
-    upper = correlations(df, features)
-    diag = df.agg(*[F.when(F.stddev_samp(c) > 0, F.lit(1.0)).alias(f"d{i}")
-                    for i, c in enumerate(features)])
-    body = ", ".join(f"'{c}', '{c}', d{i}" for i, c in enumerate(features))
-    diagonal = diag.selectExpr(f"stack({len(features)}, {body}) AS (feature_a, feature_b, corr)")
-    lower = upper.select(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "corr")
-    return upper.unionByName(lower).unionByName(diagonal)
+    m = correlation_values(df, features)
+    rows = [(a, b, m[i][j]) for i, a in enumerate(features) for j, b in enumerate(features)]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double")
 
 
 def correlated_pairs(corr: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -107,11 +107,11 @@ def classification_job(spark: SparkSession, data_dir: str, variant: str, scaler:
     kept = features.with_label(features.clean_rows(raw, JOB_FEATURES, ("rowv", "colv")))
     feats = list(JOB_FEATURES)
     if prune:
-        matrix = features.correlation_matrix(kept, feats).cache()
+        values = features.correlation_values(kept, feats)
+        pairs = [(a, b, values[i][j]) for i, a in enumerate(feats) for j, b in enumerate(feats)]
+        matrix = spark.createDataFrame(pairs, "feature_a string, feature_b string, corr double")
         write_matrix(matrix, feats, f"{out}/correlation_matrix")
-        pairs = [tuple(r) for r in matrix.where("feature_a < feature_b OR feature_a > feature_b").collect()]
-        matrix.unpersist()
-        keep = features.prune_correlated(pairs, feats, 0.7, "keep_first")
+        keep = features.prune_correlated([p for p in pairs if p[0] != p[1]], feats, 0.7, "keep_first")
         removed = [f for f in feats if not keep[f]]
         print(f"removed correlated features: {removed}")
         spark.createDataFrame([(f,) for f in removed], "feature string").coalesce(1).write.mode(

@@ -164,3 +164,19 @@ def test_fetch_reports_errors(spark):
 def ops_fetch(df):
     from tessera.sources.images import fetch_bytes
     return fetch_bytes(df, "uri")
+
+
+def test_face_counts_match_brute_force(spark, sf):
+    dets = spark.read.parquet(f"{sf}/detections.parquet").collect()
+    valid = {r.image_id for r in vision.decode_photos(spark, sf).collect()}
+    by_image = {}
+    for r in dets:
+        by_image.setdefault(r.image_id, []).append((r.det_id, r.confidence, r.x1, r.y1, r.x2, r.y2))
+    conf = {(r.image_id, r.det_id): r.confidence for r in dets}
+    expected = {}
+    for image_id in valid:
+        kept = [conf[(image_id, d)] for d in _greedy(by_image.get(image_id, []))]
+        faces = [c for c in kept if c >= 0.85]
+        expected[image_id] = (len(faces), max(faces) if faces else None)
+    got = {r.image_id: (r.faces, r.top_confidence) for r in vision.face_count_per_photo(spark, sf).collect()}
+    assert got == expected
