@@ -264,3 +264,103 @@ def overlay_masks(photos: DataFrame, masks: DataFrame, alpha: float = 0.35, seed
                 "data": out.tobytes()}
 
     return _map_pictures(pics, fn, PICTURE)
+
+
+FACE_BOX = ("array<struct<det_id:int, confidence:double, x1:double, y1:double, x2:double, y2:double, "
+            "px1:int, py1:int, px2:int, py2:int>>")
+
+
+def detect_and_draw(photos: DataFrame, model_factory: Callable, min_confidence: float = 0.85,
+                    iou_threshold: float = 0.45, size: tuple[int, int] = (600, 600),
+                    mean: tuple[float, float, float] = (104.0, 177.0, 123.0), scale: float = 1.0,
+                    colour: tuple[int, int, int] = (0, 0, 255), thickness: int = 2,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Detect, suppress, keep confident boxes and draw them, in one pass per picture.
+
+    Every step works on one picture's own output, so the pixels are read
+    once and never shuffled. Returns ``keep`` columns, image_id, faces, the
+    kept boxes (fractional and pixel corners) and the drawn picture; a photo
+    without faces keeps its pixels unchanged.
+    """
+    pics = valid_photos(photos).select(
+        *keep, "image_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("n_channels"), F.col("image.data").alias("data"))
+    columns = [*keep, "image_id", "faces", "boxes", "height", "width", "n_channels", "data"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = model_factory()
+
+        def one(r) -> dict:
+            arr = px.as_array(r.data, r.height, r.width, r.n_channels)
+            dets = np.asarray(model(px.network_input(arr, size, mean, scale)), dtype=np.float64).reshape(-1, 5)
+            order = px.greedy_suppression(dets[:, 1:5], dets[:, 0], iou_threshold)
+            boxes = []
+            for i in order:
+                c, x1, y1, x2, y2 = (float(v) for v in dets[i])
+                if c >= min_confidence:
+                    boxes.append({"det_id": i + 1, "confidence": c, "x1": x1, "y1": y1, "x2": x2, "y2": y2,
+                                  "px1": int(x1 * r.width), "py1": int(y1 * r.height),
+                                  "px2": int(x2 * r.width), "py2": int(y2 * r.height)})
+            row = {c: getattr(r, c) for c in keep}
+            row.update(image_id=r.image_id, faces=len(boxes), boxes=boxes, height=r.height, width=r.width)
+            if boxes:
+                drawn = px.draw_outlines(arr, [(b["px1"], b["py1"], b["px2"], b["py2"]) for b in boxes],
+                                         colour, thickness)
+                row.update(n_channels=3, data=drawn.tobytes())
+            else:
+                row.update(n_channels=r.n_channels, data=r.data)
+            return row
+
+        for pdf in batches:
+            yield from _chunked((one(r) for r in pdf.itertuples(index=False)), columns)
+
+    kept_types = {f.name: f.dataType.simpleString() for f in pics.schema.fields}
+    schema = ", ".join([f"{c} {kept_types[c]}" for c in keep] + [
+        "image_id long", "faces int", f"boxes {FACE_BOX}", "height int", "width int", "n_channels int",
+        "data binary"])
+    return pics.mapInPandas(run, schema)
+
+
+MASK_LIST = "array<struct<mask_id:int, rank:int, area:long, mask:binary>>"
+
+
+def segment_and_overlay(photos: DataFrame, model_factory: Callable, alpha: float = 0.35, seed: int = 0,
+                        keep: tuple[str, ...] = ()) -> DataFrame:
+    """Segment, rank masks by area and blend them, in one pass per picture (no pixel shuffle).
+
+    Returns ``keep`` columns, image_id, the masks (rank 1 = largest, mask_id on
+    ties, bit-packed) and the blended picture; a photo without masks keeps its
+    pixels unchanged.
+    """
+    pics = valid_photos(photos).select(
+        *keep, "image_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("n_channels"), F.col("image.data").alias("data"))
+    columns = [*keep, "image_id", "masks", "height", "width", "n_channels", "data"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = model_factory()
+
+        def one(r) -> dict:
+            arr = px.as_array(r.data, r.height, r.width, r.n_channels)
+            bits = [np.asarray(m, dtype=bool) for m in model(px.to_bgr(arr))]
+            areas = [int(m.sum()) for m in bits]
+            order = sorted(range(len(bits)), key=lambda i: (-areas[i], i))
+            masks = [{"mask_id": i + 1, "rank": k + 1, "area": areas[i], "mask": px.pack_mask(bits[i])}
+                     for k, i in enumerate(order)]
+            row = {c: getattr(r, c) for c in keep}
+            row.update(image_id=r.image_id, masks=masks, height=r.height, width=r.width)
+            if bits:
+                colours = [px.mask_colour(seed, r.image_id, i + 1) for i in order]
+                out = px.overlay(arr, [bits[i] for i in order], colours, alpha)
+                row.update(n_channels=3, data=out.tobytes())
+            else:
+                row.update(n_channels=r.n_channels, data=r.data)
+            return row
+
+        for pdf in batches:
+            yield from _chunked((one(r) for r in pdf.itertuples(index=False)), columns)
+
+    kept_types = {f.name: f.dataType.simpleString() for f in pics.schema.fields}
+    schema = ", ".join([f"{c} {kept_types[c]}" for c in keep] + [
+        "image_id long", f"masks {MASK_LIST}", "height int", "width int", "n_channels int", "data binary"])
+    return pics.mapInPandas(run, schema)

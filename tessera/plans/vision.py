@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.images import base64_text
+from tessera.functions.images import base64_text, jpeg_file_name
 from tessera.operators import images as ops
 from tessera.sources.images import export_names, fetch_bytes, write_images
 from tessera.sources.tables import read_table, run_dir
@@ -137,44 +137,44 @@ def segment_photos(spark: SparkSession, data_dir: str, model_factory: Callable)
     return ops.segment_images(_photos(spark, data_dir), model_factory)
 
 
+def _named_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Photo requests that name an output file, with the file name to save under."""
+    photos = _photos(spark, data_dir)
+    return photos.where(F.col("output_name").isNotNull()).withColumn(
+        "file_name", jpeg_file_name(F.col("output_name")))
+
+
 def face_detection_job(spark: SparkSession, data_dir: str, model_factory: Callable,
                        out_dir: str | None = None, encoder: Callable | None = None) -> DataFrame:
-    """Detect, suppress, keep confident boxes, draw them and save one named file per request.
+    """Detect faces, keep confident boxes, draw them and save one named file per request.
 
-    The confident boxes are written first (``boxes/``), so the model runs once;
-    the drawn pictures go to ``images/``. Returns what was written: image_id,
-    file_name, faces (and height, width, n_channels without an encoder).
+    Detection, suppression, the confidence cut and drawing run in one pass
+    per picture, and the result is written in the same pass: the pixels are
+    read once and never shuffled. The written rows also carry the kept boxes.
+    Returns image_id, file_name, faces (and height, width, n_channels).
     """
     out = out_dir or run_dir(spark, "face_detection")
-    photos = _photos(spark, data_dir)
-    sizes = ops.photo_sizes(photos)
-    confident_faces(ops.detect_objects(photos, model_factory)).write.mode("errorifexists").parquet(f"{out}/boxes")
-    faces = spark.read.parquet(f"{out}/boxes")
-    drawn = ops.draw_boxes(photos, ops.to_pixel_boxes(faces, sizes), (0, 0, 255), 2)
-    write_images(drawn, f"{out}/images", export_names(photos, "output_name"), encoder)
-    counts = ops.boxes_per_photo(faces, sizes).select("image_id", "faces")
-    cols = ["image_id", "file_name"] + ([] if encoder else ["height", "width", "n_channels"])
-    return spark.read.parquet(f"{out}/images").select(*cols).join(counts, "image_id", "left")
+    drawn = ops.detect_and_draw(_named_requests(spark, data_dir), model_factory, MIN_CONFIDENCE,
+                                keep=("file_name",))
+    write_images(drawn, f"{out}/images", encoder=encoder)
+    return spark.read.parquet(f"{out}/images").select(
+        "image_id", "file_name", F.col("faces").cast("bigint").alias("faces"), "height", "width", "n_channels")
 
 
 def segmentation_overlay_job(spark: SparkSession, data_dir: str, model_factory: Callable,
                              out_dir: str | None = None, encoder: Callable | None = None) -> DataFrame:
-    """Segment every requested photo, blend its masks on top and save one named file per request.
+    """Segment every named request, blend its masks on top and save one file per request.
 
-    Masks are written first (``masks/``), so the model runs once; blended
-    pictures go to ``images/``. Returns what was written: image_id, file_name,
-    masks (and height, width, n_channels without an encoder).
+    Segmentation, ranking and blending run in one pass per picture, written
+    in the same pass (masks included). Returns image_id, file_name, masks
+    (count), height, width, n_channels.
     """
     out = out_dir or run_dir(spark, "segmentation_overlay")
-    photos = _photos(spark, data_dir)
-    ops.segment_images(photos, model_factory).write.mode("errorifexists").parquet(f"{out}/masks")
-    masks = spark.read.parquet(f"{out}/masks")
-    blended = ops.overlay_masks(photos, masks, 0.35, 0)
-    write_images(blended, f"{out}/images", export_names(photos, "output_name"), encoder)
-    per = masks.groupBy("image_id").agg(F.count(F.lit(1)).alias("masks"))
-    cols = ["image_id", "file_name"] + ([] if encoder else ["height", "width", "n_channels"])
-    written = spark.read.parquet(f"{out}/images").select(*cols)
-    return written.join(per, "image_id", "left").fillna(0, ["masks"])
+    blended = ops.segment_and_overlay(_named_requests(spark, data_dir), model_factory, 0.35, 0,
+                                      keep=("file_name",))
+    write_images(blended, f"{out}/images", encoder=encoder)
+    return spark.read.parquet(f"{out}/images").select(
+        "image_id", "file_name", F.size("masks").cast("bigint").alias("masks"), "height", "width", "n_channels")
 
 
 # DuckDB statements over the same tables that state what the queries return.

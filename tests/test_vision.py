@@ -180,3 +180,31 @@ def test_face_counts_match_brute_force(spark, sf):
         expected[image_id] = (len(faces), max(faces) if faces else None)
     got = {r.image_id: (r.faces, r.top_confidence) for r in vision.face_count_per_photo(spark, sf).collect()}
     assert got == expected
+
+
+class _Grid:
+    """A made-up detector for the test: overlapping boxes scored by picture brightness."""
+
+    def __call__(self, tensor):
+        level = float(tensor.mean())
+        rows = []
+        for k in range(6):
+            c = 1.0 / (1.0 + np.exp(-(level / 50.0) - k * 0.7))
+            rows.append((round(c, 3), 0.1 * k, 0.05 * k, 0.1 * k + 0.5, 0.05 * k + 0.6))
+        return np.array(rows)
+
+
+def test_single_pass_job_matches_table_operators(spark, sf):
+    photos = spark.read.parquet(f"{sf}/photos.parquet")
+    fused = {r.image_id: sorted((b.det_id, b.px1, b.py1, b.px2, b.py2) for b in r.boxes)
+             for r in ops.detect_and_draw(photos, _Grid).collect()}
+    dets = ops.detect_objects(photos, _Grid)
+    faces = ops.filter_detections(ops.suppress_overlaps(dets), 0.85)
+    boxes = ops.to_pixel_boxes(faces, ops.photo_sizes(photos)).collect()
+    table = {i: [] for i in fused}
+    for b in boxes:
+        table[b.image_id].append((b.det_id, b.px1, b.py1, b.px2, b.py2))
+    assert fused == {i: sorted(v) for i, v in table.items()}
+    drawn = {r.image_id: r.data for r in ops.draw_boxes(photos, ops.to_pixel_boxes(faces, ops.photo_sizes(photos)))
+             .collect()}
+    assert {r.image_id: r.data for r in ops.detect_and_draw(photos, _Grid).collect()} == drawn
