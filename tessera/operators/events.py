@@ -21,14 +21,13 @@ def ordered_position(df: DataFrame, keys: list[str], order: list[str], out: str
     """1-based position of every row within its ``keys`` group in ``order`` order.
 
     ``order`` must be a total order within a group (include a unique column).
-    With ``distinct``, rows equal in ``keys`` and ``order`` count once; they
-    are removed inside the range partitions, without a shuffle of their own.
+    With ``distinct``, rows equal in ``keys`` and ``order`` count once. They
+    are removed first, by an aggregation that collapses copies map-side, so
+    even a row copied a great many times never crowds one range partition.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [*keys, *order]
-    ranged = df.repartitionByRange(n, *cols)
-    if distinct:
-        ranged = ranged.dropDuplicates(cols)
+    ranged = (df.dropDuplicates(cols) if distinct else df).repartitionByRange(n, *cols)
     # The local numbering depends on physical partitions and row order, so it
     # is materialised once (a reliable checkpoint in the shared folder) before
     # the offsets are computed from it and joined back to it.

@@ -26,22 +26,20 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_samples(spark: SparkSession, data_dir: str, job: str = ALERT_JOB) -> DataFrame:
     """Distinct samples of one job (the filter reaches the Parquet scan).
 
-    Rows are hash-partitioned by series once; the de-duplication and the
-    per-series windows downstream both reuse that partitioning.
+    Copies are collapsed by a partially aggregated de-duplication before the
+    per-series shuffle, so heavily repeated rows never gather in one task.
     """
     return (read_table(spark, data_dir, "scrape_samples")
             .where(F.col("job") == F.lit(job))
             .select("job", "instance", "ts", "up")
-            .repartition("job", "instance")
             .dropDuplicates(["job", "instance", "ts"]))
 
 
 def usable_probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct probes with a known result, hash-partitioned by server for the windows downstream."""
+    """Distinct probes with a known result (copies collapsed map-side before any per-server shuffle)."""
     return (read_table(spark, data_dir, "health_probes")
             .where(F.col("ok").isNotNull())
             .select("backend", "server", "ts", "ok")
-            .repartition("server")
             .dropDuplicates(["server", "ts"]))
 
 
