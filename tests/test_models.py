@@ -47,3 +47,22 @@ def test_standard_job_reports(spark, sf, tmp_path):
     from tessera.sources.reports import parse_reports, read_report_files
     back = parse_reports(read_report_files(spark, f"{out}/reports"), prefix="").collect()
     assert {(r.variant, r.model) for r in back} == {("standard_scaler", m) for m in rep}
+
+
+def test_pruned_and_minmax_jobs(spark, sf, tmp_path):
+    out = str(tmp_path / "pruned")
+    pruned = {r.model: r for r in cls.sky_classification_pruned_job(spark, sf, out).collect()}
+    assert set(pruned) == {"logistic_regression", "decision_tree", "random_forest"}
+    removed = {r.feature for r in spark.read.option("header", True).csv(f"{out}/removed_features").collect()}
+    assert len(set("ugriz") - removed) <= 1
+    header = spark.read.text(f"{out}/correlation_matrix").first().value
+    assert header == "name," + ",".join(cls.JOB_FEATURES)
+    mm = {r.model: r for r in cls.sky_classification_minmax_job(spark, sf, str(tmp_path / "mm")).collect()}
+    assert set(mm) == {"logistic_regression", "naive_bayes", "decision_tree", "random_forest"}
+    assert all(r.roc > 70 for r in [*pruned.values(), *mm.values()])
+
+
+def test_minmax_rows_lie_in_unit_interval(spark, sf):
+    rows = cls.scaled_rows(cls.clean_catalogue(spark, sf), cls.JOB_FEATURES, "minmax")
+    flat = rows.select(F.explode("scaled").alias("v"))
+    assert flat.where((F.col("v") < 0) | (F.col("v") > 1)).count() == 0

@@ -208,3 +208,22 @@ def test_single_pass_job_matches_table_operators(spark, sf):
     drawn = {r.image_id: r.data for r in ops.draw_boxes(photos, ops.to_pixel_boxes(faces, ops.photo_sizes(photos)))
              .collect()}
     assert {r.image_id: r.data for r in ops.detect_and_draw(photos, _Grid).collect()} == drawn
+
+
+def test_colour_conversion_brute_force(spark, sf):
+    photos = {r.image_id: r for r in vision.decode_photos(spark, sf).collect()}
+    raw = {r.image_id: r.image.data for r in spark.read.parquet(f"{sf}/photos.parquet").collect() if r.image}
+    for r in vision.convert_to_rgb(spark, sf).collect():
+        p = photos[r.image_id]
+        arr = np.frombuffer(raw[r.image_id], np.uint8).reshape(p.height, p.width, p.n_channels)
+        bgr = np.repeat(arr, 3, axis=2) if p.n_channels == 1 else arr[:, :, :3]
+        assert r.data == bgr[:, :, ::-1].tobytes()
+    for r in vision.convert_to_grey(spark, sf).collect():
+        p = photos[r.image_id]
+        arr = np.frombuffer(raw[r.image_id], np.uint8).reshape(p.height, p.width, p.n_channels).astype(float)
+        if p.n_channels == 1:
+            expected = arr[:, :, 0]
+        else:
+            expected = 0.299 * arr[:, :, 2] + 0.587 * arr[:, :, 1] + 0.114 * arr[:, :, 0]
+        got = np.frombuffer(r.data, np.uint8).reshape(p.height, p.width).astype(float)
+        assert np.abs(got - expected).max() <= 1.0
