@@ -5,7 +5,9 @@ a whole key (or, without keys, the whole log) into one task, so positions are
 computed in two levels instead: rows are range-partitioned on
 ``(keys, order)`` (a hot key spreads over many partitions), each partition is
 sorted and numbered locally, and the per-(partition, key) counts are
-prefix-summed over the small offsets table and added back.
+prefix-summed over the small offsets table and added back. Run detection
+(alerts, health states) is built on the same positions instead of per-key
+windows, so no series, server or page is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -59,25 +61,47 @@ def page_of(path: Column) -> Column:
     return F.substring_index(path, "?", 1)
 
 
+def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
+                 prefix: str = "prev_") -> DataFrame:
+    """Adds the previous row's ``cols`` (NULL for a key's first row) within each key in ``order``.
+
+    Rows are numbered with ``ordered_position`` and joined to their
+    predecessor on (key, position): a join on unique keys, so a key holding
+    a large share of the rows spreads over many tasks.
+    """
+    pos = ordered_position(df, keys, order, "_pos")
+    prev = pos.select(*keys, (F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(prefix + c) for c in cols])
+    return pos.join(prev, [*keys, "_pos"], "left").drop("_pos")
+
+
 def down_runs(samples: DataFrame, series: list[str], ts: str = "ts", down: Column | None = None,
               hold_us: int = FIVE_MINUTES_US) -> DataFrame:
     """Per sample of each series (ts order): ``is_down``, ``run_start`` and alert ``state``.
 
     A down run is a maximal sequence of consecutive down samples; ``state`` is
     'inactive' when the sample is not down, 'pending' while the run has lasted
-    less than ``hold_us`` and 'firing' from then on.
+    less than ``hold_us`` and 'firing' from then on. Runs are identified
+    without per-series windows: a down sample's run is the number of samples
+    before it that are not down (its position among all samples minus its
+    position among down samples), so a series of any size spreads over many
+    tasks. ``ts`` must be unique within a series.
     """
     cond = down if down is not None else (F.col("up") < F.lit(1.0))
     s = samples.withColumn("is_down", F.coalesce(cond, F.lit(False)))
-    w = Window.partitionBy(*series).orderBy(ts)
-    s = s.withColumn("_run", F.sum(F.when(F.col("is_down"), 0).otherwise(1)).over(w))
-    run = Window.partitionBy(*series, "_run")
-    s = s.withColumn("run_start", F.when(F.col("is_down"),
-                                         F.min(F.when(F.col("is_down"), F.col(ts))).over(run)))
+    everything = ordered_position(s, series, [ts], "_pos_all")
+    downs = ordered_position(everything.where("is_down"), series, [ts], "_pos_down")
+    downs = downs.withColumn("_run", F.col("_pos_all") - F.col("_pos_down"))
+    starts = downs.groupBy(*series, "_run").agg(F.min(ts).alias("run_start"))
     held = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("run_start"))
-    state = (F.when(~F.col("is_down"), F.lit("inactive"))
-              .when(held >= F.lit(hold_us), F.lit("firing")).otherwise(F.lit("pending")))
-    return s.withColumn("state", state)
+    down_rows = (downs.join(starts, [*series, "_run"])
+                      .withColumn("state", F.when(held >= F.lit(hold_us), F.lit("firing"))
+                                  .otherwise(F.lit("pending")))
+                      .drop("_pos_all", "_pos_down"))
+    up_rows = (everything.where("NOT is_down").drop("_pos_all")
+                         .withColumn("_run", F.lit(None).cast("bigint"))
+                         .withColumn("run_start", F.lit(None).cast("timestamp"))
+                         .withColumn("state", F.lit("inactive")))
+    return down_rows.unionByName(up_rows)
 
 
 def alert_episodes(states: DataFrame, series: list[str], ts: str = "ts") -> DataFrame:
@@ -98,29 +122,35 @@ def health_states(probes: DataFrame, key: list[str], ts: str = "ts", ok: str = "
     With fall 2 and rise 1 the state after a probe depends only on it and the
     probe before it: down exactly when both failed.
     """
-    w = Window.partitionBy(*key).orderBy(ts)
-    prev = F.lag(F.col(ok)).over(w)
-    state = F.when(~F.col(ok) & (prev == F.lit(False)), F.lit("down")).otherwise(F.lit("up"))
-    return probes.withColumn("state", state)
+    with_prev = previous_row(probes, key, [ts], [ok])
+    state = F.when(~F.col(ok) & (F.col("prev_" + ok) == F.lit(False)), F.lit("down")).otherwise(F.lit("up"))
+    return with_prev.withColumn("state", state).drop("prev_" + ok)
 
 
 def down_periods(probes: DataFrame, key: list[str], ts: str = "ts", ok: str = "ok",
                  extra: list[str] = ()) -> DataFrame:
-    """One row per up-to-down change: down_at, up_at (next success, NULL if none), failed_probes."""
-    w = Window.partitionBy(*key).orderBy(ts)
-    back = Window.partitionBy(*key).orderBy(F.desc(ts)).rowsBetween(Window.unboundedPreceding, -1)
-    p = (probes.withColumn("_grp", F.sum(F.when(F.col(ok), 1).otherwise(0)).over(w))
-               .withColumn("_next_ok", F.min(F.when(F.col(ok), F.col(ts))).over(back)))
-    fails = p.where(~F.col(ok))
-    nth = Window.partitionBy(*key, "_grp").orderBy(ts)
-    fails = fails.withColumn("_nth", F.row_number().over(nth))
-    return (fails.groupBy(*key, "_grp")
+    """One row per up-to-down change: down_at, up_at (next success, NULL if none), failed_probes.
+
+    A run of failures is identified by the number of successes before it
+    (position among all probes minus position among failures); the probe
+    that marks the server down is the run's second failure and the one that
+    brings it back is the probe right after the run's last failure.
+    """
+    everything = ordered_position(probes, key, [ts], "_pos_all")
+    fails = ordered_position(everything.where(~F.col(ok)), key, [ts], "_pos_fail")
+    fails = fails.withColumn("_grp", F.col("_pos_all") - F.col("_pos_fail"))
+    runs = (fails.groupBy(*key, "_grp")
                  .agg(*[F.first(c).alias(c) for c in extra],
-                      F.min(F.when(F.col("_nth") == 2, F.col(ts))).alias("down_at"),
-                      F.min("_next_ok").alias("up_at"),
+                      F.min("_pos_fail").alias("_first"), F.max("_pos_all").alias("_last"),
                       F.count(F.lit(1)).alias("failed_probes"))
-                 .where(F.col("failed_probes") >= 2)
-                 .drop("_grp"))
+                 .where(F.col("failed_probes") >= 2))
+    second = (fails.join(runs.select(*key, "_grp", "_first"), [*key, "_grp"])
+                   .where(F.col("_pos_fail") == F.col("_first") + 1)
+                   .select(*key, "_grp", F.col(ts).alias("down_at")))
+    recovered = everything.where(F.col(ok)).select(*key, (F.col("_pos_all") - 1).alias("_last"),
+                                                   F.col(ts).alias("up_at"))
+    return (runs.join(second, [*key, "_grp"]).join(recovered, [*key, "_last"], "left")
+                .drop("_grp", "_first", "_last"))
 
 
 def traffic_stats(requests: DataFrame, group: list[str], share_within: list[str] = (),

@@ -25,7 +25,7 @@ def test_no_python_in_plan(spark, sf, fn):
 
 
 def test_filter_and_columns_reach_the_scan(spark, sf):
-    plan = _plan(monitoring.sustained_down_alerts(spark, sf))
+    plan = _plan(monitoring.service_samples(spark, sf))
     assert "PushedFilters: [IsNotNull(job), EqualTo(job,services)]" in plan
     assert "ReadSchema: struct<job:string,instance:string,ts:timestamp,up:double>" in plan
     wc = _plan(text.word_count(spark, sf))
