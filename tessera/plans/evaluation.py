@@ -64,6 +64,13 @@ def compare_runs(reports: DataFrame) -> DataFrame:
     return reports.withColumn("rank", F.rank().over(w).cast("int"))
 
 
+def compare_evaluated_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Evaluate every variant/model, write the reports, then rank what was written by ROC per variant."""
+    out = out_dir or run_dir(spark, "evaluated_runs")
+    write_reports(metrics.evaluate(_predictions(spark, data_dir), PAIR), out)
+    return compare_runs(parse_reports(read_report_files(spark, out), prefix=""))
+
+
 def compare_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One comparison table of all stored metric reports, ranked by ROC per variant."""
     return compare_runs(parse_reports(read_table(spark, data_dir, "metric_reports"), prefix="results/"))
@@ -147,3 +154,8 @@ SELECT variant, model, TRY_CAST(trim(v[1]) AS DOUBLE) AS roc, TRY_CAST(trim(v[2]
             AS INTEGER) AS rank
 FROM r
 """
+
+COMPARE_EVALUATED_RUNS_SQL = f"""
+SELECT *, CAST(rank() OVER (PARTITION BY variant ORDER BY roc DESC NULLS LAST) AS INTEGER) AS rank
+FROM ({EVALUATION_REPORT_SQL})
+"""

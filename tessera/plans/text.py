@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import text as ops
-from tessera.sources.tables import read_table, run_dir
-from tessera.sources.text_files import compact_by_key, write_counts
+from tessera.sources.tables import read_lines, read_table, run_dir
+from tessera.sources.text_files import compact_by_key, compact_text_files, write_counts
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +95,18 @@ def merge_partial_counts_job(spark: SparkSession, data_dir: str,
     return ops.merge_counts(written)
 
 
+def word_count_text_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts over a folder of text files: the lines are first written as one file per book.
+
+    The books are written as plain text (``compact_text_files``) and read back
+    with the text source, so the count runs over real files as a text corpus
+    would arrive.
+    """
+    out = out_dir or run_dir(spark, "book_text_files")
+    compact_text_files(_lines(spark, data_dir), out, key="book", order_by=["line_no", "line_id"])
+    return ops.word_count(read_lines(spark, out), mode="whitespace")
+
+
 def malformed_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial-count lines the merge skips, with the reason."""
     return ops.malformed_count_lines(read_table(spark, data_dir, "partial_counts"))

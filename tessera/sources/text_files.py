@@ -46,6 +46,14 @@ def compact_by_key(df: DataFrame, path: str, key: str, order_by: list[str],
     return read_compacted(df.sparkSession, path, schema or df.schema)
 
 
+def compact_text_files(df: DataFrame, path: str, key: str, order_by: list[str], col: str = "value") -> None:
+    """Write the ``col`` lines as plain text, one file per ``key`` value, lines in ``order_by`` order."""
+    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    (df.select(key, col, *order_by).repartition(int(n), key)
+       .sortWithinPartitions(key, *order_by).select(key, col)
+       .write.mode("errorifexists").partitionBy(key).option("lineSep", "\n").text(path))
+
+
 def read_compacted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a ``compact_by_key`` output with the declared schema (no type inference of keys)."""
     return spark.read.schema(schema).parquet(path)

@@ -78,3 +78,7 @@ def test_agrees_with_spark_evaluators(spark, sf):
     rec = MulticlassClassificationEvaluator(metricName="recallByLabel", metricLabel=1.0).evaluate(vec)
     prec = MulticlassClassificationEvaluator(metricName="precisionByLabel", metricLabel=1.0).evaluate(vec)
     assert (m.accuracy, m.recall, m.precision) == pytest.approx((acc, rec, prec))
+
+
+def test_compare_evaluated_runs(spark, sf):
+    assert_matches(ev.compare_evaluated_runs(spark, sf), sf, ev.COMPARE_EVALUATED_RUNS_SQL)

@@ -103,3 +103,7 @@ def test_jobs_write_and_read_back(spark, sf):
 
 def test_compaction_keeps_every_row(spark, sf):
     assert_matches(plans.compact_text_parts(spark, sf), sf, plans.COMPACT_TEXT_PARTS_SQL)
+
+
+def test_word_count_over_text_files(spark, sf):
+    assert_matches(plans.word_count_text_files(spark, sf), sf, plans.WORD_COUNT_SQL)
