@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 
 
-def _score_bucket(score: Column) -> Column:
+def _score_bucket(score: Column, buckets: int = BUCKETS) -> Column:
+    """Monotone bucket of a score in [0, 1] (scores outside fall in the end buckets).
+
+    More buckets keep each bucket's distinct scores fewer; raise ``buckets``
+    with the number of distinct scores per group.
+    """
     clamped = F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0))
-    return F.floor(clamped * F.lit(float(BUCKETS))).cast("int")
+    return F.floor(clamped * F.lit(float(buckets))).cast("int")
 
 
 def score_counts(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
@@ -29,14 +34,15 @@ def score_counts(df: DataFrame, by: list[str], label: str = "label", score: str
                    F.count_if(F.col(label) == 0.0).alias("neg")))
 
 
-def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "score") -> DataFrame:
+def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "score",
+            buckets: int = BUCKETS) -> DataFrame:
     """Exact AUC per group: ``*by, positives, negatives, auc`` (NULL when a class is absent).
 
     Three shuffles: counts per distinct score (partially aggregated), a
     window over each (group, bucket)'s distinct scores that also yields the
     bucket totals, and a prefix over the small per-bucket table.
     """
-    counts = (df.withColumn("bucket", _score_bucket(F.col(score)))
+    counts = (df.withColumn("bucket", _score_bucket(F.col(score), buckets))
                 .groupBy(*by, "bucket", score)
                 .agg(F.count_if(F.col(label) == 1.0).alias("pos"),
                      F.count_if(F.col(label) == 0.0).alias("neg")))
@@ -58,7 +64,7 @@ def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "sc
 
 
 def roc_auc_binned(df: DataFrame, by: list[str], label: str = "label", score: str = "score",
-                   bins: int = 1000) -> DataFrame:
+                   bins: int = 1000, buckets: int = BUCKETS) -> DataFrame:
     """AUC from at most ``bins`` score thresholds per group (exact with fewer distinct scores).
 
     Distinct scores are taken in order and cut into ``bins`` runs of about
@@ -67,7 +73,7 @@ def roc_auc_binned(df: DataFrame, by: list[str], label: str = "label", score: st
     each distinct score come from the same two-level prefix sum as the exact
     AUC, so no group is ever sorted in one task.
     """
-    counts = (df.withColumn("bucket", _score_bucket(F.col(score)))
+    counts = (df.withColumn("bucket", _score_bucket(F.col(score), buckets))
                 .groupBy(*by, "bucket", score)
                 .agg(F.count_if(F.col(label) == 1.0).alias("pos"),
                      F.count_if(F.col(label) == 0.0).alias("neg")))
