@@ -8,6 +8,8 @@ independent hash of it.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,11 +77,10 @@ def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression (regParam 0.01) fitted on the training rows, scoring every test row."""
-    from pyspark.ml.classification import LogisticRegression
     rows = scaled_rows(clean_catalogue(spark, data_dir), MEASUREMENTS, "standard")
     train, _ = training_sets(rows)
-    model = LogisticRegression(maxIter=10, elasticNetParam=0.8, regParam=0.01).fit(train)
-    test = rows.where("split = 'test'").select("objID", "label", models.array_to_vector("scaled").alias("features"))
+    model = LogisticRegression(maxIter=10, elasticNetParam=0.8, regParam=0.01).fit(models.spread(train))
+    test = rows.where("split = 'test'").select("objID", "label", array_to_vector("scaled").alias("features"))
     return models.predict(model, test)
 
 
