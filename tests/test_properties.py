@@ -92,3 +92,58 @@ def test_split_is_a_function_of_the_key(spark, keys, parts):
     assert a == b and set(a) == set(keys) and set(a.values()) <= {"train", "test"}
     folds = {r.f for r in df.select(features.fold_column("objID", 3).alias("f")).collect()}
     assert folds <= {0, 1, 2}
+
+
+def _py_alerts(ups, step_s=30, hold_s=300):
+    states, start = [], None
+    for i, u in enumerate(ups):
+        t = i * step_s
+        down = u is not None and u == u and u < 1
+        if not down:
+            states.append("inactive")
+            start = None
+            continue
+        start = t if start is None else start
+        states.append("firing" if t - start >= hold_s else "pending")
+    return states
+
+
+@SETTINGS
+@given(ups=st.lists(st.sampled_from([1.0, 0.0, 0.5, float("nan")]), min_size=1, max_size=40),
+       parts=st.integers(1, 4))
+def test_alert_states_follow_a_plain_state_machine(spark, ups, parts):
+    import datetime as dt
+    t0 = dt.datetime(2026, 6, 1)
+    rows = [("services", "h", t0 + dt.timedelta(seconds=30 * i), u) for i, u in enumerate(ups)]
+    df = spark.createDataFrame(rows, "job string, instance string, ts timestamp, up double").repartition(parts)
+    got = [r.state for r in events.down_runs(df, ["job", "instance"]).orderBy("ts").collect()]
+    assert got == _py_alerts(ups)
+
+
+@SETTINGS
+@given(oks=st.lists(st.booleans(), min_size=1, max_size=40), parts=st.integers(1, 4))
+def test_health_states_follow_a_plain_state_machine(spark, oks, parts):
+    import datetime as dt
+    t0 = dt.datetime(2026, 6, 1)
+    df = spark.createDataFrame([("b", "s", t0 + dt.timedelta(seconds=10 * i), ok) for i, ok in enumerate(oks)],
+                               "backend string, server string, ts timestamp, ok boolean").repartition(parts)
+    got = [r.state for r in events.health_states(df, ["server"]).orderBy("ts").collect()]
+    expected, fails = [], 0
+    for ok in oks:
+        fails = 0 if ok else fails + 1
+        expected.append("down" if fails >= 2 else "up")
+    assert got == expected
+    periods = sorted((p.down_at, p.up_at, p.failed_probes) for p in events.down_periods(df, ["server"]).collect())
+    runs, i = [], 0
+    while i < len(oks):
+        if not oks[i]:
+            j = i
+            while j < len(oks) and not oks[j]:
+                j += 1
+            if j - i >= 2:
+                up = t0 + dt.timedelta(seconds=10 * j) if j < len(oks) else None
+                runs.append((t0 + dt.timedelta(seconds=10 * (i + 1)), up, j - i))
+            i = j
+        else:
+            i += 1
+    assert periods == runs
