@@ -205,6 +205,28 @@ def detect_objects(photos: DataFrame, model_factory: Callable, size: tuple[int,
         run, "image_id long, det_id int, confidence double, x1 double, y1 double, x2 double, y2 double")
 
 
+def detect_pixel_boxes(photos: DataFrame, model_factory: Callable) -> DataFrame:
+    """Run a caller's grey-image detector that returns unscored pixel boxes; one row per box.
+
+    ``model_factory()`` is called once per task and returns ``model(grey)``
+    mapping an H x W ``uint8`` luma array to rows ``(x, y, w, h)``; they
+    become corners ``(x, y, x + w, y + h)``, ready for ``draw_boxes``.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = model_factory()
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                grey = px.to_grey(px.as_array(r.data, r.height, r.width, r.n_channels))[:, :, 0]
+                for k, (x, y, w, h) in enumerate(np.asarray(model(grey), dtype=np.int64).reshape(-1, 4)):
+                    out.append((r.image_id, k + 1, int(x), int(y), int(x + w), int(y + h)))
+            yield pd.DataFrame(out, columns=["image_id", "det_id", "px1", "py1", "px2", "py2"])
+
+    return pictures(photos).mapInPandas(
+        run, "image_id long, det_id int, px1 int, py1 int, px2 int, py2 int")
+
+
 def segment_images(photos: DataFrame, model_factory: Callable) -> DataFrame:
     """Run a caller's mask generator over every valid photo; one row per mask (bit-packed).
 

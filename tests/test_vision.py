@@ -227,3 +227,26 @@ def test_colour_conversion_brute_force(spark, sf):
             expected = 0.299 * arr[:, :, 2] + 0.587 * arr[:, :, 1] + 0.114 * arr[:, :, 0]
         got = np.frombuffer(r.data, np.uint8).reshape(p.height, p.width).astype(float)
         assert np.abs(got - expected).max() <= 1.0
+
+
+class _Cascade:
+    """A made-up pixel-box detector for the test: the bright square of the picture."""
+
+    def __call__(self, grey):
+        ys, xs = np.nonzero(grey > 200)
+        if len(xs) == 0:
+            return np.zeros((0, 4))
+        return np.array([[xs.min(), ys.min(), xs.max() - xs.min(), ys.max() - ys.min()]])
+
+
+def test_pixel_box_detector_and_green_outlines(spark):
+    pic = np.zeros((12, 12, 3), np.uint8)
+    pic[3:8, 4:9] = 255
+    photos = spark.createDataFrame([_photo(1, pic), _photo(2, np.zeros((5, 5, 1)))], IMAGE)
+    boxes = ops.detect_pixel_boxes(photos, _Cascade).collect()
+    assert [(b.image_id, b.px1, b.py1, b.px2, b.py2) for b in boxes] == [(1, 4, 3, 8, 7)]
+    drawn = {r.image_id: r for r in ops.draw_boxes(photos, ops.detect_pixel_boxes(photos, _Cascade),
+                                                   (0, 255, 0)).collect()}
+    img = np.frombuffer(drawn[1].data, np.uint8).reshape(12, 12, 3)
+    assert img[3, 4].tolist() == [0, 255, 0] and img[5, 6].tolist() == [255, 255, 255]
+    assert drawn[2].n_channels == 1
