@@ -225,16 +225,11 @@ _CLEAN_WHERE_SQL = ("rowv <> -9999 AND colv <> -9999 AND "
 _LABEL_SQL = "CASE WHEN type = 'galaxy' THEN 0.0 ELSE 1.0 END"
 _ALL_COLUMNS_SQL = "objID, run, rerun, camcol, field, type, " + _FEATURES_SQL
 
-TABLE_PROFILE_SQL = """
-SELECT column_name,
-       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
-                      WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' END AS data_type,
-       CAST(ordinal_position AS INTEGER) AS ordinal,
-       (SELECT count(*) FROM sky_objects) AS row_count,
-       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = 'sky_objects') AS INTEGER)
-           AS column_count
-FROM information_schema.columns WHERE table_name = 'sky_objects'
-"""
+TABLE_PROFILE_SQL = ("SELECT column_name, data_type, ordinal, (SELECT count(*) FROM sky_objects) AS row_count, "
+                     f"CAST({len(SKY_SCHEMA.fields)} AS INTEGER) AS column_count FROM (VALUES "
+                     + ", ".join(f"('{f.name}', '{f.dataType.simpleString()}', {i + 1})"
+                                 for i, f in enumerate(SKY_SCHEMA.fields))
+                     + ") AS t(column_name, data_type, ordinal)")
 
 PREVIEW_ROWS_SQL = "SELECT * FROM sky_objects ORDER BY objID LIMIT 5"
 
