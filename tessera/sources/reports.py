@@ -7,6 +7,8 @@ Spark CSV write produces); empty parts and ``_SUCCESS`` markers are ignored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +25,16 @@ def write_reports(report: DataFrame, root: str, by: tuple[str, str] = ("variant"
     """
     spark = report.sparkSession
     schema = T.StructType([T.StructField(h, T.DoubleType()) for h in REPORT_HEADER])
-    paths = []
-    for row in report.select(*by, *METRICS).collect():
+
+    def write(row) -> str:
         path = f"{root.rstrip('/')}/{row[by[0]]}/{row[by[1]]}.csv"
         (spark.createDataFrame([tuple(row[m] for m in METRICS)], schema).coalesce(1)
               .write.mode("errorifexists").option("header", True).csv(path))
-        paths.append(path)
-    return paths
+        return path
+
+    # Each file is a tiny job of its own; submit a few at a time.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return list(pool.map(write, report.select(*by, *METRICS).collect()))
 
 
 def read_report_files(spark: SparkSession, root: str) -> DataFrame:
