@@ -147,3 +147,22 @@ def test_health_states_follow_a_plain_state_machine(spark, oks, parts):
         else:
             i += 1
     assert periods == runs
+
+
+BOX = st.tuples(st.integers(1, 99), st.floats(-0.2, 1.2), st.floats(-0.2, 1.2), st.floats(0.0, 0.6),
+                st.floats(0.0, 0.6))
+
+
+@SETTINGS
+@given(boxes=st.lists(BOX, min_size=1, max_size=30), keep=st.integers(1, 8))
+def test_suppression_matches_greedy_fold(spark, boxes, keep):
+    from tessera.functions.pixels import greedy_suppression
+    from tessera.operators.images import suppress_overlaps
+    rows = [(1, i + 1, c / 100.0, x, y, x + w, y + h) for i, (c, x, y, w, h) in enumerate(boxes)]
+    df = spark.createDataFrame(rows, "image_id long, det_id int, confidence double, x1 double, y1 double, "
+                                     "x2 double, y2 double")
+    got = [r.det_id for r in suppress_overlaps(df, 0.45, 0.01, 400, keep).orderBy("rank").collect()]
+    import numpy as np
+    arr = np.array([r[3:] for r in rows])
+    expected = [i + 1 for i in greedy_suppression(arr, np.array([r[2] for r in rows]), 0.45, 0.01, 400, keep)]
+    assert got == expected
