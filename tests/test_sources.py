@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tessera.plans.catalogue import SKY_SCHEMA, MEASUREMENTS, catalogue
+from pyspark.sql import functions as F
+
+from tessera.plans.catalogue import MEASUREMENTS, SKY_SCHEMA, catalogue
 from tessera.sources.reports import parse_reports, read_report_files, write_reports
 from tessera.sources.matrix import read_matrix, write_matrix
 from tessera.sources.tables import read_csv
@@ -54,3 +56,47 @@ def test_matrix_round_trip(spark, tmp_path):
     assert header == "name," + ",".join(names)
     back = sorted(map(tuple, read_matrix(spark, path, names).collect()), key=str)
     assert back == sorted(map(tuple, long.collect()), key=str)
+
+
+def _png(path, rgb_rows):
+    """Write a made-up 8-bit RGB PNG with only the standard library."""
+    import struct
+    import zlib
+    h, w = len(rgb_rows), len(rgb_rows[0])
+    raw = b"".join(b"\x00" + bytes(v for px in row for v in px) for row in rgb_rows)
+
+    def chunk(kind, data):
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
+
+    with open(path, "wb") as f:
+        f.write(b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0))
+                + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+
+
+def test_image_source_feeds_picture_operators(spark, tmp_path):
+    import numpy as np
+
+    from tessera.operators import images as ops
+    from tessera.sources.images import read_binary, read_images
+    folder = tmp_path / "pics"
+    folder.mkdir()
+    _png(str(folder / "a.png"), [[(123, 177, 104)] * 3] * 2)
+    (folder / "broken.png").write_bytes(b"not a picture")
+    pics = read_images(spark, str(folder)).withColumn("image_id", F.lit(1).cast("long"))
+    rows = ops.photo_sizes(pics).collect()
+    assert [(r.height, r.width, r.n_channels) for r in rows] == [(2, 3, 3)]
+    rgb = ops.convert_color(pics, "rgb").first()
+    assert np.frombuffer(rgb.data, np.uint8)[:3].tolist() == [123, 177, 104]
+    assert read_binary(spark, str(folder), "*.png").count() == 2
+
+
+def test_ldif_folder_reader(spark, tmp_path):
+    from tessera.sources.ldif import parse_entries, read_ldif_folder
+    folder = tmp_path / "ldif"
+    folder.mkdir()
+    # Made-up directory exports for the test.
+    (folder / "a.ldif").write_text("dn: uid=a,dc=example,dc=test\nuid: a\n\ndn: uid=b,dc=example,dc=test\nuid: b\n")
+    (folder / "notes.txt").write_text("dn: uid=z,dc=example,dc=test\n")
+    files = read_ldif_folder(spark, str(folder))
+    entries = parse_entries(files, keep=("path",)).collect()
+    assert sorted(e.attrs["uid"][0] for e in entries) == ["a", "b"]
