@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from tessera.operators import cleaning, features
 from tessera.sources.matrix import read_matrix, write_matrix
-from tessera.sources.tables import read_table, run_dir
+from tessera.sources.tables import read_csv, read_table, run_dir
+from tessera.sources.text_files import merge_parts
 
 SKY_SCHEMA = T.StructType([
     T.StructField("objID", T.LongType()),
@@ -140,7 +141,20 @@ def sky_objects_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     returns the clean table read back.
     """
     out = out_dir or run_dir(spark, "sky_objects_ingest")
-    distinct = catalogue(spark, data_dir).dropDuplicates()
+    return ingest_catalogue(spark, catalogue(spark, data_dir), out)
+
+
+def sky_objects_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ingest from headed CSV: the catalogue is written as CSV part files, read back with
+    the declared schema (no inference) and ingested as ``sky_objects_ingest`` does."""
+    out = out_dir or run_dir(spark, "sky_objects_csv_ingest")
+    merge_parts(catalogue(spark, data_dir), f"{out}/csv", ["objID"], files=4, fmt="csv")
+    return ingest_catalogue(spark, read_csv(spark, f"{out}/csv", schema=SKY_SCHEMA), f"{out}/ingest")
+
+
+def ingest_catalogue(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Collapse repeated rows, quarantine missing proper motion, label and write; returns the clean rows."""
+    distinct = raw.dropDuplicates()
     missing = F.lit(False)
     for c in PROPER_MOTION:
         missing = missing | F.col(c).isNull() | (F.col(c) == F.lit(cleaning.SENTINEL))
@@ -323,3 +337,5 @@ SELECT objID, {_LABEL_SQL} AS label,
                    for c in MEASUREMENTS)}] AS scaled
 FROM c, s
 """
+
+SKY_OBJECTS_CSV_INGEST_SQL = SKY_OBJECTS_INGEST_SQL
