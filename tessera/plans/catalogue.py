@@ -339,3 +339,43 @@ FROM c, s
 """
 
 SKY_OBJECTS_CSV_INGEST_SQL = SKY_OBJECTS_INGEST_SQL
+
+_FEATURE_ROWS_SQL = ", ".join(f"('{f}', {i + 1})" for i, f in enumerate(MEASUREMENTS))
+
+PRUNE_CORRELATED_KEEP_FIRST_SQL = f"""
+WITH RECURSIVE c AS ({FEATURE_CORRELATIONS_SQL}),
+f(feature, position) AS (VALUES {_FEATURE_ROWS_SQL}),
+strong AS (SELECT feature_a AS a, feature_b AS b FROM c WHERE abs(corr) >= 0.7
+           UNION ALL SELECT feature_b, feature_a FROM c WHERE abs(corr) >= 0.7),
+walk(step, kept) AS (
+  SELECT 0, CAST([] AS VARCHAR[])
+  UNION ALL
+  SELECT w.step + 1,
+         CASE WHEN (SELECT count(*) FROM strong s JOIN f ON s.a = f.feature
+                    WHERE f.position = w.step + 1 AND list_contains(w.kept, s.b)) > 0
+              THEN w.kept
+              ELSE list_append(w.kept, (SELECT feature FROM f WHERE position = w.step + 1)) END
+  FROM walk w WHERE w.step < {len(MEASUREMENTS)})
+SELECT f.feature, CAST(f.position AS INTEGER) AS position,
+       list_contains((SELECT kept FROM walk WHERE step = {len(MEASUREMENTS)}), f.feature) AS kept
+FROM f
+"""
+
+PRUNE_CORRELATED_PAIRWISE_SQL = f"""
+WITH RECURSIVE c AS ({FEATURE_CORRELATIONS_SQL}),
+f(feature, position) AS (VALUES {_FEATURE_ROWS_SQL}),
+pairs AS (SELECT row_number() OVER (ORDER BY fa.position, fb.position) AS n, c.feature_a AS a, c.feature_b AS b
+          FROM c JOIN f fa ON c.feature_a = fa.feature JOIN f fb ON c.feature_b = fb.feature
+          WHERE abs(c.corr) >= 0.7),
+walk(step, removed) AS (
+  SELECT 0, CAST([] AS VARCHAR[])
+  UNION ALL
+  SELECT w.step + 1,
+         CASE WHEN NOT list_contains(w.removed, p.a) THEN list_append(w.removed, p.a)
+              WHEN NOT list_contains(w.removed, p.b) THEN list_append(w.removed, p.b)
+              ELSE w.removed END
+  FROM walk w JOIN pairs p ON p.n = w.step + 1)
+SELECT f.feature, CAST(f.position AS INTEGER) AS position,
+       NOT list_contains((SELECT removed FROM walk ORDER BY step DESC LIMIT 1), f.feature) AS kept
+FROM f
+"""

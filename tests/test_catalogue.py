@@ -15,7 +15,8 @@ from tests.oracle import assert_matches
     "table_profile", "preview_rows", "class_counts", "encode_type_label", "sentinel_counts",
     "drop_sentinel_rows", "missing_value_counts", "drop_missing_rows", "fill_missing_values",
     "select_feature_columns", "cleaning_report", "sky_objects_ingest", "sky_objects_csv_ingest", "assemble_features",
-    "feature_correlations", "correlated_feature_pairs", "standard_scale_features",
+    "feature_correlations", "correlated_feature_pairs", "prune_correlated_keep_first",
+    "prune_correlated_pairwise", "standard_scale_features",
     "minmax_scale_features", "correlation_matrix_file",
 ])
 def test_matches_sql(spark, sf, name):
