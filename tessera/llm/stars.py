@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected_components
 
 
-def link_by_stars(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """(bucket, node, size) of the buckets of ``members`` (bucket, node) that hold several rows."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    return members.join(sizes, "bucket").checkpoint()
+
+
+def link_by_stars(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) of the nodes that ``confirm`` links inside shared buckets.
 
-    ``members`` has (bucket, node), each pair once. In every bucket all members
+    ``shared`` comes from ``shared_buckets``. In every bucket all members
     are compared with one hub, the member that meets most others over all its
     buckets: a text that many copies derive from is the most similar to each of
     them. So a bucket of n members gives n - 1 candidate pairs, not n * n / 2.
@@ -22,8 +28,6 @@ def link_by_stars(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
 
     ``confirm`` takes distinct pairs (a, b) and returns those that are linked.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = members.join(sizes, "bucket")
     weight = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     open_ = (shared.select("bucket", "node").join(weight, "node")
              .select("bucket", "node", "weight", F.col("node").alias("component")).checkpoint())
