@@ -95,12 +95,10 @@ def _scan(templates: dict[str, list[str]], wording: float):
                     start = text.rfind("\n", 0, m.start()) + 1
                     # A notice may start in mid-line, after the sentence before it.
                     starts = [start, *(start + s.end() for s in re.finditer(r"[.!?;:]\s+", text[start:m.start()][-longest:]))]
-                    for at in sorted({start, starts[-1]}):
-                        notice = _notice(text[at:at + 2 * longest], at, known, plain, wording)
-                        if notice:
-                            notices.append(notice)
-                            done = text.find("\n", m.end()) % (len(text) + 1)
-                            break
+                    found = [_notice(text[at:at + 2 * longest], at, known, plain, wording) for at in {start, starts[-1]}]
+                    if found := [notice for notice in found if notice]:
+                        notices.append(max(found, key=lambda notice: notice["wording"]))
+                        done = text.find("\n", m.end()) % (len(text) + 1)
                 out.append(notices)
             yield pa.array(out, pa.list_(pa.struct(
                 [("position", pa.int32()), ("license", pa.string()), ("saving", pa.float64()), ("wording", pa.float64()),
