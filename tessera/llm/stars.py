@@ -17,7 +17,7 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 
 def link_by_stars(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(node, component) of the nodes that ``confirm`` links inside shared buckets.
+    """The links (a, b) that ``confirm`` finds inside shared buckets, enough to connect what belongs together.
 
     ``shared`` comes from ``shared_buckets``. In every bucket all members
     are compared with one hub, the member that meets most others over all its
@@ -31,7 +31,7 @@ def link_by_stars(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     weight = shared.groupBy("node").agg(F.sum("size").alias("weight"))
     open_ = (shared.select("bucket", "node").join(weight, "node")
              .select("bucket", "node", "weight", F.col("node").alias("component")).checkpoint())
-    links = None
+    links = shared.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     while True:
         hubs = open_.groupBy("bucket").agg(
             F.max_by(F.struct("node", "component"), F.struct("weight", -F.col("node"))).alias("hub"))
@@ -39,8 +39,8 @@ def link_by_stars(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame])
                  .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
         found = confirm(pairs).select("a", "b").checkpoint()
         if found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
+            return links
+        links = links.unionAll(found)
         components = connected_components(links).checkpoint()
         left = (open_.join(hubs, "bucket").filter(F.col("node") != F.col("hub.node"))
                 .select("bucket", "node", "weight")
@@ -49,4 +49,3 @@ def link_by_stars(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame])
         mixed = (left.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("bucket"))
         open_ = left.join(mixed, "bucket").select("bucket", "node", "weight", "component").checkpoint()
-    return components if links is not None else connected_components(found)
