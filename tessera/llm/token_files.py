@@ -36,7 +36,7 @@ from tessera.sources.tables import read_table, run_dir
 
 CHUNK_IDS = 1 << 18
 MAGIC = b"TESSTOK1"
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 600_000
 
 
 def pack_chunk(ids: np.ndarray) -> list[bytes]:
