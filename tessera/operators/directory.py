@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -14,7 +16,7 @@ def normalise_dn(dn: Column) -> Column:
 
 def under_base(dn: Column, base: str) -> Column:
     """The entry is ``base`` itself or below it (suffix test on a ',' boundary)."""
-    b = base.lower()
+    b = re.sub(" *([,=]) *", r"\1", base.lower())
     norm = normalise_dn(dn)
     return (norm == F.lit(b)) | norm.endswith(F.lit("," + b))
 

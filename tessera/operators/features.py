@@ -43,11 +43,20 @@ def correlation_values(df: DataFrame, features: list[str]) -> list[list[float |
 
     Spark ML computes it from the mean-centred Gramian in two aggregation
     passes (numerically safe for large ids); only the d x d result reaches
-    the driver. Values are clamped to [-1, 1] against rounding noise.
+    the driver. Features are first brought to unit deviation, so that the size
+    of their steps doesn't matter, and are constant only when their smallest
+    and largest values are equal. Values are clamped to [-1, 1] against
+    rounding noise.
     """
+    stats = df.agg(*[f(F.col(c).cast("double")).alias(f"{name}{i}") for i, c in enumerate(features)
+                     for name, f in (("mean", F.mean), ("deviation", F.stddev_pop), ("low", F.min), ("high", F.max))]).first()
+    constant = [stats[f"low{i}"] == stats[f"high{i}"] for i in range(len(features))]
+    df = df.select(*[((F.col(c).cast("double") - F.lit(stats[f"mean{i}"])) / F.lit(stats[f"deviation{i}"] or 1.0)).alias(c)
+                     for i, c in enumerate(features)])
     vec = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in features])).alias("v"))
     matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
-    return [[None if math.isnan(x) else max(-1.0, min(1.0, float(x))) for x in row] for row in matrix]
+    return [[None if constant[i] or constant[j] or math.isnan(x) else max(-1.0, min(1.0, float(x)))
+             for j, x in enumerate(row)] for i, row in enumerate(matrix)]
 
 
 def correlations(df: DataFrame, features: list[str]) -> DataFrame:

@@ -46,11 +46,17 @@ def merge_counts(df: DataFrame, col: str = "value") -> DataFrame:
     """Sum ``word<TAB>count`` lines per word, skipping malformed lines.
 
     Works on lines in any order; merging merged output again is a no-op.
-    A total beyond 64 bits becomes NULL rather than failing the job.
+    A total beyond 64 bits stops the job: no word may go missing silently.
     """
     parsed = parse_count_lines(df.select(col), col)
     return (parsed.where(F.col("reason").isNull())
-                  .groupBy("word").agg(F.try_sum("count").alias("count")))
+                  .groupBy("word").agg(F.sum(F.col("count").cast("decimal(38,0)")).cast("bigint").alias("count")))
+
+
+def written_counts(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``(word, count)`` of lines that ``write_counts`` wrote; words come back unchanged, whatever they consist of."""
+    return lines.select(F.substring_index(col, "\t", 1).alias("word"),
+                        F.substring_index(col, "\t", -1).cast("bigint").alias("count"))
 
 
 def malformed_count_lines(df: DataFrame, col: str = "value") -> DataFrame:

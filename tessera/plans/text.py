@@ -61,7 +61,7 @@ def word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = out_dir or run_dir(spark, "word_count")
     written = write_counts(word_count(spark, data_dir), out, style="tsv")
-    return ops.merge_counts(written)
+    return ops.written_counts(written)
 
 
 def word_count_space_split_job(spark: SparkSession, data_dir: str,
@@ -92,7 +92,7 @@ def merge_partial_counts_job(spark: SparkSession, data_dir: str,
     merged = ops.merge_counts(read_table(spark, data_dir, "partial_counts"))
     out = out_dir or run_dir(spark, "merged_counts")
     written = write_counts(merged, out, style="tsv")
-    return ops.merge_counts(written)
+    return ops.written_counts(written)
 
 
 def word_count_text_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

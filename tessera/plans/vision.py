@@ -138,10 +138,9 @@ def segment_photos(spark: SparkSession, data_dir: str, model_factory: Callable)
 
 
 def _named_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Photo requests that name an output file, with the file name to save under."""
-    photos = _photos(spark, data_dir)
-    return photos.where(F.col("output_name").isNotNull()).withColumn(
-        "file_name", jpeg_file_name(F.col("output_name")))
+    """Photo requests with the file name to save under; those that name none are called after their image_id."""
+    return _photos(spark, data_dir).withColumn("file_name", F.coalesce(
+        jpeg_file_name(F.col("output_name")), F.concat(F.col("image_id").cast("string"), F.lit(".jpg"))))
 
 
 def face_detection_job(spark: SparkSession, data_dir: str, model_factory: Callable,

@@ -22,8 +22,9 @@ def _name(line: Column) -> Column:
 def _value(line: Column) -> Column:
     rest = F.substr(line, F.length(F.substring_index(line, ":", 1)) + F.lit(2), F.length(line))
     b64 = rest.startswith(":")
-    decoded = F.decode(F.try_to_binary(F.trim(F.substr(rest, F.lit(2), F.length(rest))), F.lit("base64")),
-                       "UTF-8")
+    coded = F.trim(F.substr(rest, F.lit(2), F.length(rest)))
+    # A picture or other binary value is no text and stays in base64.
+    decoded = F.coalesce(F.try_validate_utf8(F.try_to_binary(coded, F.lit("base64")).cast("string")), coded)
     return F.trim(F.when(b64, decoded).otherwise(rest))
 
 

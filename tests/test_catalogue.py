@@ -98,3 +98,10 @@ def test_split_is_stable_and_balanced(spark, sf):
               .agg(F.countDistinct("label").alias("k")).collect())
     assert all(r.k == 2 for r in labels)
     assert a.groupBy("objID").count().where("count > 1").count() == 0
+
+
+def test_correlation_of_constant_and_finely_stepped_features(spark):
+    df = spark.range(50).selectExpr("double(id) as a", "5 + id * 1e-8 as b", "double(3.3) as c")
+    found = {(r["feature_a"], r["feature_b"]): r["corr"] for r in features.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert found["a", "b"] == pytest.approx(1, abs=1e-6) and found["a", "a"] == pytest.approx(1)
+    assert found["c", "c"] is None and found["a", "c"] is None

@@ -122,3 +122,11 @@ def test_merge_first_wins_and_rerun_changes_nothing(spark, sf, tmp_path):
             copies[norm(dn)] = copies.get(norm(dn), 0) + 1
     got = {r.dn: ((r.file_id, r.entry_no), r.copies) for r in first.collect()}
     assert got == {dn: (winners[dn], copies[dn]) for dn in winners}
+
+
+def test_binary_values_stay_base64_and_spaced_base_is_found(spark):
+    # Made-up entry with bytes that are no text.
+    content = "dn: uid=a, dc=x, dc=y\nuid: a\njpegPhoto:: /9j/4A==\ncn:: w6k=\n"
+    entries = parse_entries(spark.createDataFrame([(1, content)], "file_id long, content string"))
+    row = ops.search(entries, "dc=x, dc=y").first()
+    assert row["attrs"]["jpegphoto"] == ["/9j/4A=="] and row["attrs"]["cn"] == ["\u00e9"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
@@ -107,3 +108,16 @@ def test_compaction_keeps_every_row(spark, sf):
 
 def test_word_count_over_text_files(spark, sf):
     assert_matches(plans.word_count_text_files(spark, sf), sf, plans.WORD_COUNT_SQL)
+
+
+def test_written_words_come_back_unchanged(spark, tmp_path):
+    lines = spark.createDataFrame([("\x0bb b \x0b",), ("\x0b",)], "value string")
+    lines.write.parquet(str(tmp_path / "book_lines.parquet"))
+    found = plans.word_count_job(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r["word"]: r["count"] for r in found.collect()} == {"\x0bb": 1, "b": 1, "\x0b": 2}
+
+
+def test_totals_beyond_64_bits_stop_the_job(spark):
+    df = spark.createDataFrame([(f"w\t{2**63 - 1}",), ("w\t1",)], "value string")
+    with pytest.raises(Exception, match="OVERFLOW|out of range"):
+        ops.merge_counts(df).collect()

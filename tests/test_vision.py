@@ -150,8 +150,8 @@ def test_model_jobs_run_once_per_task(spark, sf):
     n_valid = vision.decode_photos(spark, sf).count()
     assert dets.count() == n_valid
     job = vision.face_detection_job(spark, sf, _Corner)
-    named = vision.export_file_names(spark, sf).join(vision.decode_photos(spark, sf), "image_id").count()
-    assert job.count() == named and job.where("faces = 1").count() == named
+    assert job.count() == n_valid and job.where("faces = 1").count() == n_valid
+    assert job.where("file_name is null").count() == 0
 
 
 def test_fetch_reports_errors(spark):
