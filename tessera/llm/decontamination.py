@@ -161,7 +161,9 @@ def with_benchmark_matches(docs: DataFrame, items: DataFrame, text_col: str = "t
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
         index = ItemIndex([r["item_id"] for r in part], [r["text"] for r in part])
-        matches.append(F.arrow_udf(_matches(index, share, overlap), MATCHES)(F.col(text_col)))
+        # Else the planner may search every text twice, once to see whether anything was found.
+        search = F.arrow_udf(_matches(index, share, overlap), MATCHES).asNondeterministic()
+        matches.append(search(F.col(text_col)))
     return docs.withColumn("benchmark_matches", F.concat(*matches))
 
 
