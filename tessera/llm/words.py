@@ -89,12 +89,13 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
+    """Words of all rows; ``between`` tells for each of the 256 byte values whether it separates words."""
     raw, offs = text_buffers(texts)
     empty = np.empty(0, dtype=np.int64)
     if len(raw) == 0:
         return Words(empty, empty, empty, empty.astype(np.uint64))
-    inside = ~_SPACE[raw]
+    inside = ~between[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     row_starts = offs[:-1][offs[:-1] < offs[1:]]

@@ -105,9 +105,33 @@ def test_repeated_lines(spark):
     docs = spark.createDataFrame([
         (2, f"Subscribe now, 12 left!\nalpha\n\n***\n{long}", "", ""), (1, "subscribe NOW 7 left\n\n***\nbeta", "", ""),
         (3, None, "", ""), (4, "", "", ""), (5, long.replace("lof", "zzz"), "", ""), (None, "alpha", "", "")], DOCS)
-    found = {r["doc_id"]: (r["n_lines"], r["dropped"]) for r in repeated_lines(docs, distance=3).collect()}
+    found = {r["doc_id"]: (r["n_lines"], r["dropped"]) for r in repeated_lines(docs).collect()}
     assert found[2][0] == 5 and found[2][1] == [0] and found[1] == (4, []) and found[3] == (0, []) and found[4] == (1, [])
     assert found[None] == (1, [])
     kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()}
     assert kept[2] == f"alpha\n\n***\n{long}" and kept[3] is None and kept[1].startswith("subscribe")
     assert drop_repeated_lines(docs).columns == docs.columns
+
+
+def test_repeated_lines_equal_brute_force_when_few_words_change(spark):
+    # Invented words. Lines differ wholly, in case and digits only, or in one word of a hundred and more.
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice(string.ascii_lowercase) for _ in range(6))
+    rows, groups = [], []
+    for group in range(12):
+        base = [word() for _ in range(70_000 if group == 0 else rng.randint(300, 500))]
+        for _ in range(4):
+            copy = list(base)
+            if group == 0:
+                copy[9] = copy[9].upper() + " 12"
+            else:
+                copy[rng.randrange(len(copy))] = word()
+            rows.append(" ".join(copy))
+            groups.append(group)
+    order = list(range(len(rows)))
+    rng.shuffle(order)
+    docs = spark.createDataFrame([(k, f"\n{rows[i]}\n\n", "x", None) for k, i in enumerate(order)], DOCS)
+    seen = [groups[i] for i in order]
+    found = {r["doc_id"]: r["dropped"] for r in repeated_lines(docs).collect()}
+    assert found == {k: [1] if seen.index(g) < k else [] for k, g in enumerate(seen)}
+    assert repeated_lines(docs.limit(0)).count() == 0
