@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from tessera.operators.events import previous_row
+
 
 def normalise_dn(dn: Column) -> Column:
     """Lower-cased DN without spaces next to ',' and '='."""
@@ -84,3 +86,23 @@ def merge_into(spark: SparkSession, root: str, files: DataFrame, parse) -> DataF
     new_files.select("path").withColumn("version", F.lit(nxt)).write.mode("append").partitionBy(
         "version").parquet(f"{root}/loaded")
     return spark.read.parquet(f"{root}/entries").where(F.col("version") == nxt).drop("version")
+
+
+def entry_changes(entries: DataFrame) -> DataFrame:
+    """Every attribute value added to or removed from a DN's entry since the entry before it.
+
+    ``entries`` has path, file_id, entry_no, dn and attrs; that is also the
+    order of a DN's history. Values form sets: order and repeats don't matter.
+    """
+    def pairs(attrs: str) -> Column:
+        return F.flatten(F.transform(F.map_entries(attrs), lambda e: F.transform(
+            e["value"], lambda v: F.struct(e["key"].alias("attribute"), v.alias("value")))))
+
+    history = previous_row(entries.withColumn("dn", normalise_dn(F.col("dn"))), ["dn"], ["path", "file_id", "entry_no"], ["attrs"])
+    sets = history.where("prev_attrs is not null").select(
+        "dn", "file_id", "entry_no", pairs("attrs").alias("now"), pairs("prev_attrs").alias("before"))
+    changed = F.explode(F.array(F.struct(F.array_except("now", "before").alias("pairs"), F.lit("added").alias("change")),
+                                F.struct(F.array_except("before", "now").alias("pairs"), F.lit("removed").alias("change"))))
+    return (sets.select("dn", "file_id", "entry_no", changed.alias("c"))
+            .select("dn", "file_id", "entry_no", F.explode("c.pairs").alias("p"), "c.change")
+            .select("dn", "file_id", "entry_no", "p.attribute", "p.value", "change"))

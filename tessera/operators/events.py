@@ -62,16 +62,18 @@ def page_of(path: Column) -> Column:
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-                 prefix: str = "prev_") -> DataFrame:
+                 prefix: str = "prev_", position: str | None = None) -> DataFrame:
     """Adds the previous row's ``cols`` (NULL for a key's first row) within each key in ``order``.
 
     Rows are numbered with ``ordered_position`` and joined to their
     predecessor on (key, position): a join on unique keys, so a key holding
-    a large share of the rows spreads over many tasks.
+    a large share of the rows spreads over many tasks. ``position`` names a
+    column that keeps the numbers.
     """
     pos = ordered_position(df, keys, order, "_pos")
     prev = pos.select(*keys, (F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(prefix + c) for c in cols])
-    return pos.join(prev, [*keys, "_pos"], "left").drop("_pos")
+    joined = pos.join(prev, [*keys, "_pos"], "left")
+    return joined.withColumnRenamed("_pos", position) if position else joined.drop("_pos")
 
 
 def down_runs(samples: DataFrame, series: list[str], ts: str = "ts", down: Column | None = None,
@@ -168,3 +170,95 @@ def traffic_stats(requests: DataFrame, group: list[str], share_within: list[str]
     total = F.sum(share_of).over(Window.partitionBy(*share_within)) if share_within else \
         F.sum(share_of).over(Window.partitionBy())
     return agg.withColumn(share_name, F.try_divide(F.col(share_of).cast("double"), total))
+
+
+def availability(samples: DataFrame, series: list[str], ts: str = "ts", up: str = "up",
+                 max_gap_us: int = FIVE_MINUTES_US, hold_us: int = FIVE_MINUTES_US) -> DataFrame:
+    """Seconds up, down and unknown of every series, and its outages.
+
+    A sample's state (up from 1 on, down below, unknown when NaN or NULL) holds
+    until the next sample, but for ``max_gap_us`` at most; the rest of a longer
+    gap is unknown. An outage is a run of down samples without such a gap whose
+    last sample comes ``hold_us`` or more after its first. ``ts`` must be unique
+    within a series.
+    """
+    state = F.when(F.isnan(up) | F.col(up).isNull(), "unknown").when(F.col(up) >= 1, "up").otherwise("down")
+    placed = previous_row(samples.withColumn("state", state), series, [ts], [ts, "state"], position="_pos")
+    gap = F.unix_micros(ts) - F.unix_micros("prev_" + ts)
+    placed = placed.withColumn("_gap", gap).withColumn("_held", F.least("_gap", F.lit(max_gap_us)))
+
+    def seconds(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("prev_state") == name, F.col("_held"))), F.lit(0))
+
+    times = placed.groupBy(*series).agg(
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), (seconds("up") / 1e6).alias("up_seconds"),
+        (seconds("down") / 1e6).alias("down_seconds"),
+        ((seconds("unknown") + F.coalesce(F.sum(F.col("_gap") - F.col("_held")), F.lit(0))) / 1e6).alias("unknown_seconds"))
+    # A run is known by the number of samples up to its first that don't continue a run.
+    goes_on = F.coalesce((F.col("state") == "down") & (F.col("prev_state") == "down") & (F.col("_gap") <= max_gap_us), F.lit(False))
+    placed = placed.withColumn("_goes_on", goes_on).select(*series, ts, "state", "_pos", "_goes_on")
+    first = ordered_position(placed.where("not _goes_on"), series, [ts], "_run")
+    later = ordered_position(placed.where("_goes_on"), series, [ts], "_nth").withColumn("_run", F.col("_pos") - F.col("_nth"))
+    outages = (first.unionByName(later.drop("_nth")).where("state = 'down'").groupBy(*series, "_run")
+               .agg((F.unix_micros(F.max(ts)) - F.unix_micros(F.min(ts))).alias("lasted"))
+               .where(F.col("lasted") >= hold_us).groupBy(*series).agg(F.count("*").alias("outages")))
+    return times.join(outages, series, "left").select(
+        *series, "first_ts", "last_ts", "up_seconds", "down_seconds", "unknown_seconds",
+        F.try_divide("up_seconds", F.col("up_seconds") + F.col("down_seconds")).alias("availability"),
+        F.coalesce("outages", F.lit(0)).alias("outages"))
+
+
+def replay_health_checks(probes: DataFrame, settings: list[tuple[int, int, str]], key: str = "server", ts: str = "ts",
+                         ok: str = "ok") -> DataFrame:
+    """How often and how long each server is down under several (fall, rise, initial) settings.
+
+    A server goes down with the probe that completes ``fall`` failures in a row,
+    and up with the one that completes ``rise`` successes. Only these probes
+    can change a state, one at most for each run of equal results. The time down is
+    the sum of the times of all changes up, minus that of all changes down.
+    """
+    tried = F.explode(F.array(*[F.struct(F.lit(f).alias("fall"), F.lit(r).alias("rise"), F.lit(i).alias("initial"))
+                                for f, r, i in settings]))
+    setting = [key, "fall", "rise", "initial"]
+    placed = ordered_position(probes.select(key, ts, ok), [key], [ts], "_pos")
+    runs = (ordered_position(placed, [key, ok], [ts], "_nth").groupBy(key, ok, (F.col("_pos") - F.col("_nth")).alias("_run"))
+            .agg(F.min("_pos").alias("_first"), F.count("*").alias("_n")))
+    needed = F.when(F.col(ok), F.col("rise")).otherwise(F.col("fall"))
+    decisive = (runs.select("*", tried.alias("_s")).select(key, ok, "_first", "_n", "_s.*").where(F.col("_n") >= needed)
+                .select(*setting, ok, (F.col("_first") + needed - 1).alias("_pos")).join(placed.select(key, "_pos", ts), [key, "_pos"]))
+    before = F.coalesce("prev_" + ok, F.col("initial") == "up")
+    micros = F.unix_micros(ts).cast("decimal(38,0)")
+    changes = (previous_row(decisive, setting, [ts], [ok]).where(F.col(ok) != before).groupBy(*setting)
+               .agg(F.count_if(~F.col(ok)).alias("downs"), F.count_if(ok).alias("ups"),
+                    F.sum(F.when(F.col(ok), micros).otherwise(-micros)).alias("between")))
+    servers = probes.groupBy(key).agg(F.max_by("backend", ts).alias("backend"), F.min(micros).alias("_from"), F.max(micros).alias("_to"))
+    downs, ups = F.coalesce("downs", F.lit(0)), F.coalesce("ups", F.lit(0))
+    down_first = (F.col("initial") == "down").cast("int")
+    down_last = downs + down_first - ups
+    time_down = F.coalesce("between", F.lit(0)) + down_last * F.col("_to") - down_first * F.col("_from")
+    return (servers.select("*", tried.alias("_s")).select("backend", key, "_from", "_to", "_s.*").join(changes, setting, "left")
+            .select("backend", *setting, downs.alias("down_changes"), (time_down.cast("double") / 1e6).alias("down_seconds")))
+
+
+def outage_impact(periods: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests and failures of the backend during every down period, and its failure share outside all of them.
+
+    ``periods`` has backend, server, down_at and up_at (NULL: never ended),
+    ``requests`` backend, ts and status, one row each. Both meet by backend and
+    hour, so a request is compared only with periods that touch its hour.
+    """
+    periods = periods.select("backend", "server", "down_at", "up_at").checkpoint()
+    last = requests.agg(F.max("ts")).first()[0]
+    requests = requests.select("backend", "ts", (F.col("status") >= 500).alias("failed"), F.date_trunc("hour", "ts").alias("hour"))
+    end = F.greatest("down_at", F.coalesce("up_at", F.lit(last)))
+    hours = F.sequence(F.date_trunc("hour", "down_at"), F.date_trunc("hour", end), F.expr("interval 1 hour"))
+    spans = periods.select(F.col("backend").alias("_backend"), "server", "down_at", "up_at", F.explode(hours).alias("_hour"))
+    during = ((F.col("backend") == F.col("_backend")) & (F.col("hour") == F.col("_hour")) & (F.col("ts") >= F.col("down_at"))
+              & (F.col("up_at").isNull() | (F.col("ts") < F.col("up_at"))))
+    inside = requests.join(spans, during).groupBy("server", "down_at").agg(
+        F.count("*").alias("requests"), F.count_if("failed").alias("failed"))
+    usual = requests.join(spans, during, "left_anti").groupBy("backend").agg(
+        (F.count_if("failed") / F.count("*")).alias("usual_failed_share"))
+    return (periods.join(inside, ["server", "down_at"], "left").join(usual, "backend", "left")
+            .select("backend", "server", "down_at", "up_at", F.coalesce("requests", F.lit(0)).alias("requests"),
+                    F.coalesce("failed", F.lit(0)).alias("failed"), "usual_failed_share"))

@@ -386,3 +386,56 @@ def segment_and_overlay(photos: DataFrame, model_factory: Callable, alpha: float
     schema = ", ".join([f"{c} {kept_types[c]}" for c in keep] + [
         "image_id long", f"masks {MASK_LIST}", "height int", "width int", "n_channels int", "data binary"])
     return pics.mapInPandas(run, schema)
+
+
+def crop_boxes(photos: DataFrame, boxes: DataFrame) -> DataFrame:
+    """The pixels inside every box, channels as in the photo; boxes without a pixel in the photo give no row.
+
+    ``boxes`` has image_id, det_id, confidence and corners as fractions of the
+    photo. A photo is read once, however many boxes it has.
+    """
+    grouped = boxes.groupBy("image_id").agg(F.collect_list(F.struct("det_id", "confidence", *BOX_FIELDS)).alias("boxes"))
+    columns = ["image_id", "det_id", "confidence", "height", "width", "n_channels", "data"]
+
+    def crops(r) -> Iterator[dict]:
+        arr = px.as_array(r.data, r.height, r.width, r.n_channels)
+        for b in r.boxes:
+            x1, x2 = (min(max(int(b[c] * r.width), 0), r.width) for c in ("x1", "x2"))
+            y1, y2 = (min(max(int(b[c] * r.height), 0), r.height) for c in ("y1", "y2"))
+            if x1 < x2 and y1 < y2:
+                yield dict(zip(columns, (r.image_id, b["det_id"], b["confidence"], y2 - y1, x2 - x1, r.n_channels,
+                                         arr[y1:y2, x1:x2].tobytes())))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield from _chunked((crop for r in pdf.itertuples(index=False) for crop in crops(r)), columns)
+
+    return pictures(photos).join(grouped, "image_id").mapInPandas(
+        run, "image_id long, det_id int, confidence double, height int, width int, n_channels int, data binary")
+
+
+def outline_objects(photos: DataFrame, model_factory: Callable, colour: tuple[int, int, int] = (0, 255, 0),
+                    thickness: int = 2) -> DataFrame:
+    """Every valid photo as BGR with the boxes of a caller's grey-image detector drawn on it, and the boxes.
+
+    ``model_factory`` is as in ``detect_pixel_boxes``. Detection and drawing are
+    one pass, so pixels are read once and never shuffled.
+    """
+    columns = ["image_id", "height", "width", "boxes", "data"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = model_factory()
+
+        def one(r) -> dict:
+            arr = px.as_array(r.data, r.height, r.width, r.n_channels)
+            found = np.asarray(model(px.to_grey(arr)[:, :, 0]), dtype=np.int64).reshape(-1, 4).tolist()
+            corners = [(x, y, x + w, y + h) for x, y, w, h in found]
+            drawn = px.draw_outlines(arr, corners, colour, thickness) if corners else px.to_bgr(arr)
+            return dict(zip(columns, (r.image_id, r.height, r.width, [dict(zip(BOX_FIELDS, c)) for c in corners],
+                                      drawn.tobytes())))
+
+        for pdf in batches:
+            yield from _chunked((one(r) for r in pdf.itertuples(index=False)), columns)
+
+    return pictures(photos).mapInPandas(
+        run, "image_id long, height int, width int, boxes array<struct<x1:int, y1:int, x2:int, y2:int>>, data binary")

@@ -64,3 +64,11 @@ def malformed_count_lines(df: DataFrame, col: str = "value") -> DataFrame:
     parsed = parse_count_lines(df, col)
     return (parsed.where(F.col("reason").isNotNull())
                   .drop("word", "count"))
+
+
+def word_index(lines: DataFrame, col: str = "value") -> DataFrame:
+    """Per lower-cased word and book: occurrences, and the ``line_no`` of all lines with the word, ascending."""
+    words = lines.select("book", "line_no", F.explode(tokens(col)).alias("token"))
+    per_line = words.groupBy(F.lower("token").alias("word"), "book", "line_no").agg(F.count("*").alias("n"))
+    return per_line.groupBy("word", "book").agg(F.sum("n").alias("occurrences"),
+                                                F.array_sort(F.collect_set("line_no")).alias("lines"))

@@ -8,8 +8,10 @@ independent hash of it.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,19 @@ def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tune_query(spark, data_dir, "random_forest", "standard")
 
 
+def tune_supplied_classifier(spark: SparkSession, data_dir: str, estimator: Estimator | None = None,
+                             grid: list[dict] | None = None) -> DataFrame:
+    """Mean 3-fold AUC of the caller's classifier over the caller's grid; boosted trees when none is given."""
+    if estimator is None:
+        estimator = GBTClassifier(seed=SEED)
+        grid = (ParamGridBuilder().addGrid(estimator.maxDepth, [3, 5]).addGrid(estimator.maxIter, [5, 10]).build())
+    train = models.spread(_measurement_sets(spark, data_dir, "standard")[0]).cache()
+    try:
+        return models.tuning_table(estimator, grid or [{}], train, 3, PARALLELISM)
+    finally:
+        train.unpersist()
+
+
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression (regParam 0.01) fitted on the training rows, scoring every test row."""
     rows = scaled_rows(clean_catalogue(spark, data_dir), MEASUREMENTS, "standard")

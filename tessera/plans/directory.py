@@ -44,3 +44,8 @@ def directory_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def directory_uid_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lower-cased uid value: entries, distinct DNs and the first file carrying it."""
     return ops.uid_index(entries(spark, data_dir))
+
+
+def directory_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute values added to or removed from every entry between one export and the next."""
+    return ops.entry_changes(parse_entries(_files(spark, data_dir), keep=("file_id", "path")))

@@ -76,6 +76,16 @@ def compare_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_runs(parse_reports(read_table(spark, data_dir, "metric_reports"), prefix="results/"))
 
 
+def errors_by_brightness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of every variant and model by whole r magnitude of the object, from 10 to 30; NULL where it is unknown."""
+    objects = read_table(spark, data_dir, "sky_objects").select("objID", "r").dropDuplicates(["objID"])
+    band = F.when(F.col("r").isNotNull() & ~F.isnan("r"), F.least(F.greatest(F.floor("r"), F.lit(10)), F.lit(30)).cast("int"))
+    missed, false = (F.col("label") == 1) & (F.col("prediction") == 0), (F.col("label") == 0) & (F.col("prediction") == 1)
+    return (_predictions(spark, data_dir).join(objects, "objID", "left").groupBy(*PAIR, band.alias("band"))
+            .agg(F.count("*").alias("scored"), F.count_if(false).alias("false_stars"), F.count_if(missed).alias("missed_stars"))
+            .withColumn("error_rate", (F.col("false_stars") + F.col("missed_stars")) / F.col("scored")))
+
+
 # DuckDB statements over the same tables that state what the queries return.
 _COUNTS_SQL = """
 SELECT variant, model, score,
@@ -159,3 +169,12 @@ COMPARE_EVALUATED_RUNS_SQL = f"""
 SELECT *, CAST(rank() OVER (PARTITION BY variant ORDER BY roc DESC NULLS LAST) AS INTEGER) AS rank
 FROM ({EVALUATION_REPORT_SQL})
 """
+
+ERRORS_BY_BRIGHTNESS_SQL = """
+SELECT variant, model, band, count(*) AS scored, count(*) FILTER (WHERE label = 0 AND prediction = 1) AS false_stars,
+       count(*) FILTER (WHERE label = 1 AND prediction = 0) AS missed_stars,
+       count(*) FILTER (WHERE (label = 0 AND prediction = 1) OR (label = 1 AND prediction = 0)) / count(*) AS error_rate
+FROM (SELECT p.*, CASE WHEN s.r IS NOT NULL AND CAST(s.r AS VARCHAR) <> 'nan' THEN CAST(greatest(10, least(30, floor(s.r))) AS INTEGER) END AS band
+      FROM predictions p LEFT JOIN (SELECT DISTINCT ON (objID) objID, r FROM sky_objects) s USING (objID))
+GROUP BY variant, model, band
+"""

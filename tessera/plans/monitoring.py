@@ -92,6 +92,28 @@ def backend_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.traffic_stats(_requests(spark, data_dir), ["backend"], [], "bytes_in", "share_in")
 
 
+def target_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time up, down and unknown of every scrape target of any job, and its outages of 5 minutes or more."""
+    samples = read_table(spark, data_dir, "scrape_samples").select(*SERIES, "ts", "up").dropDuplicates([*SERIES, "ts"])
+    return events.availability(samples, SERIES)
+
+
+# Fall, rise and initial state: as configured today, slower to react, at the first failure, and down until proven up.
+HEALTH_CHECK_SETTINGS = [(2, 1, "up"), (3, 2, "up"), (1, 1, "up"), (2, 1, "down")]
+
+
+def health_check_settings_job(spark: SparkSession, data_dir: str,
+                              settings: list[tuple[int, int, str]] = HEALTH_CHECK_SETTINGS) -> DataFrame:
+    """Replay all probes under several health-check settings and compare how often and how long servers are down."""
+    return events.replay_health_checks(usable_probes(spark, data_dir), settings)
+
+
+def outage_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What server outages cost: requests and failures in every down period against the backend's usual failure share."""
+    requests = _requests(spark, data_dir).select("request_id", "backend", "ts", "status").dropDuplicates(["request_id"])
+    return events.outage_impact(server_down_periods(spark, data_dir), requests)
+
+
 # DuckDB statements over the same tables that state what the queries return.
 RUNNING_HIT_COUNT_SQL = """
 SELECT request_id, ts, row_number() OVER (ORDER BY ts, request_id) AS hits
@@ -177,3 +199,46 @@ FROM c GROUP BY backend, server
 HIT_COUNTER_STREAM_SQL = """
 SELECT split_part(path, '?', 1) AS page, count(DISTINCT request_id) AS hits FROM proxy_requests GROUP BY 1
 """
+
+OUTAGE_IMPACT_SQL = f"""
+WITH d AS ({SERVER_DOWN_PERIODS_SQL}), q AS ({_REQUESTS_SQL}),
+     hit AS (SELECT d.server, d.down_at, q.request_id, q.backend, q.status
+             FROM d JOIN q ON q.backend = d.backend AND q.ts >= d.down_at AND (d.up_at IS NULL OR q.ts < d.up_at)),
+     usual AS (SELECT backend, avg(CASE WHEN status >= 500 THEN 1.0 ELSE 0.0 END) AS share FROM q
+               WHERE request_id NOT IN (SELECT request_id FROM hit) GROUP BY backend)
+SELECT d.backend, d.server, d.down_at, d.up_at,
+       (SELECT count(*) FROM hit h WHERE h.server = d.server AND h.down_at = d.down_at) AS requests,
+       (SELECT count(*) FROM hit h WHERE h.server = d.server AND h.down_at = d.down_at AND h.status >= 500) AS failed,
+       u.share AS usual_failed_share
+FROM d LEFT JOIN usual u ON u.backend = d.backend
+"""
+
+# Read as text, since DuckDB rules NaN out by the column's smallest and largest value.
+TARGET_AVAILABILITY_SQL = """
+WITH s AS (SELECT DISTINCT ON (job, instance, ts) job, instance, ts,
+                  CASE WHEN up IS NULL OR CAST(up AS VARCHAR) = 'nan' THEN 'unknown' WHEN up >= 1 THEN 'up' ELSE 'down' END AS state
+           FROM scrape_samples),
+     g AS (SELECT *, lag(state) OVER w AS prev, epoch_us(ts) - epoch_us(lag(ts) OVER w) AS gap FROM s
+           WINDOW w AS (PARTITION BY job, instance ORDER BY ts)),
+     r AS (SELECT *, sum(CASE WHEN state = 'down' AND prev = 'down' AND gap <= 300000000 THEN 0 ELSE 1 END)
+                     OVER (PARTITION BY job, instance ORDER BY ts) AS run FROM g),
+     o AS (SELECT job, instance, count(*) AS outages
+           FROM (SELECT job, instance FROM r WHERE state = 'down' GROUP BY job, instance, run
+                 HAVING epoch_us(max(ts)) - epoch_us(min(ts)) >= 300000000) GROUP BY job, instance),
+     t AS (SELECT job, instance, min(ts) AS first_ts, max(ts) AS last_ts,
+                  coalesce(sum(least(gap, 300000000)) FILTER (WHERE prev = 'up'), 0) / 1e6 AS up_seconds,
+                  coalesce(sum(least(gap, 300000000)) FILTER (WHERE prev = 'down'), 0) / 1e6 AS down_seconds,
+                  coalesce(sum(gap), 0) / 1e6 AS seconds
+           FROM g GROUP BY job, instance)
+SELECT job, instance, first_ts, last_ts, up_seconds, down_seconds, seconds - up_seconds - down_seconds AS unknown_seconds,
+       CASE WHEN up_seconds + down_seconds > 0 THEN up_seconds / (up_seconds + down_seconds) END AS availability,
+       coalesce(outages, 0) AS outages
+FROM t LEFT JOIN o USING (job, instance)
+"""
+
+TRAFFIC_WINDOWS_STREAM_SQL = f"""
+SELECT backend, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*) AS sessions,
+       CAST(sum(bytes_in) AS BIGINT) AS bytes_in, CAST(coalesce(sum(bytes_out), 0) AS BIGINT) AS bytes_out,
+       count(*) FILTER (WHERE status >= 500) AS failed, max(duration_ms) AS slowest_ms
+FROM ({_REQUESTS_SQL}) GROUP BY ALL
+"""

@@ -120,6 +120,16 @@ def compact_text_parts(spark: SparkSession, data_dir: str, out_dir: str | None =
     return back.select("line_id", "book", "line_no", "value")
 
 
+def word_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write, for every lower-cased word and book, how often and in which lines the word occurs.
+
+    The index is sorted by word over all files, so a lookup reads only the parts whose range holds the word.
+    """
+    out = out_dir or run_dir(spark, "word_index")
+    ops.word_index(_lines(spark, data_dir)).repartitionByRange("word", "book").sortWithinPartitions("word", "book").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # DuckDB statements over the same tables that state what the queries return.
 TOKENIZE_WHITESPACE_SQL = r"""
 SELECT line_id, CAST(generate_subscripts(toks, 1) AS INTEGER) AS pos, unnest(toks) AS token
@@ -202,3 +212,9 @@ WHERE tab = 0 OR n IS NULL
 COMPACT_TEXT_PARTS_SQL = r"""
 SELECT line_id, book, line_no, value FROM book_lines
 """
+
+WORD_INDEX_SQL = r"""
+SELECT lower(token) AS word, book, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT book, line_no, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS token FROM book_lines)
+GROUP BY ALL
+"""

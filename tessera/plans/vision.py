@@ -176,6 +176,19 @@ def segmentation_overlay_job(spark: SparkSession, data_dir: str, model_factory:
         "image_id", "file_name", F.size("masks").cast("bigint").alias("masks"), "height", "width", "n_channels")
 
 
+def face_crops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every confidently detected face cut out of its photo."""
+    return ops.crop_boxes(_photos(spark, data_dir), confident_faces(_detections(spark, data_dir)))
+
+
+def basic_face_detection_job(spark: SparkSession, data_dir: str, model_factory: Callable,
+                             out_dir: str | None = None) -> DataFrame:
+    """Outline in green what a detector of unscored pixel boxes finds in each valid photo, and save all photos."""
+    out = out_dir or run_dir(spark, "basic_face_detection")
+    ops.outline_objects(_photos(spark, data_dir), model_factory).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # DuckDB statements over the same tables that state what the queries return.
 _VALID_SQL = """
 image IS NOT NULL AND image.nChannels IN (1, 3, 4) AND image.height > 0 AND image.width > 0

@@ -66,3 +66,16 @@ def test_minmax_rows_lie_in_unit_interval(spark, sf):
     rows = cls.scaled_rows(cls.clean_catalogue(spark, sf), cls.JOB_FEATURES, "minmax")
     flat = rows.select(F.explode("scaled").alias("v"))
     assert flat.where((F.col("v") < 0) | (F.col("v") > 1)).count() == 0
+
+
+def test_supplied_classifier_and_one_class_folds(spark):
+    # Made-up rows: the third fold holds one class only.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+    rows = [(float(i % 2), Vectors.dense([i % 2 + 0.1 * (i % 5), 1.0 * i]), i % 4 // 2) for i in range(40)]
+    train = spark.createDataFrame([*rows, (1.0, Vectors.dense([1.2, 3.0]), 2)], ["label", "features", "fold"])
+    lr = LogisticRegression(maxIter=5)
+    table = models.tuning_table(lr, [{lr.regParam: 0.1}, {lr.regParam: 0.1}, {lr.regParam: 0.01}], train).collect()
+    assert [r.point for r in table] == [1, 2, 3] and table[2].params == {"regParam": 0.01}
+    assert [r.best for r in table].count(True) == 1 and not table[1].best and all(0.9 < r.mean_auc <= 1 for r in table)
+    assert models.cross_validated_auc(lr, [{}], train.where("label = 1")) == [None]
