@@ -17,8 +17,9 @@ from multiprocessing.pool import ThreadPool
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +66,23 @@ def class_one_score(probability: str = "probability") -> F.Column:
     return vector_to_array(F.col(probability))[1]
 
 
+class ExactAUCEvaluator(Evaluator):
+    """Exact ROC AUC of the class-1 probability (ties count one half), computed on the cluster."""
+
+    def __init__(self, label: str = "label", probability: str = "probability"):
+        super().__init__()
+        self.label = label
+        self.probability = probability
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        scored = dataset.select(F.col(self.label).alias("label"), class_one_score(self.probability).alias("score"))
+        auc = metrics.roc_auc(scored, []).first()["auc"]
+        return float("nan") if auc is None else float(auc)
+
+    def isLargerBetter(self) -> bool:
+        return True
+
+
 def cross_validated_auc(estimator: Estimator, grid: list[dict], train: DataFrame, folds: int = 3,
                         parallelism: int = 4) -> list[float | None]:
     """Mean exact ROC AUC over the held-out folds of every grid point.
@@ -81,14 +99,16 @@ def cross_validated_auc(estimator: Estimator, grid: list[dict], train: DataFrame
     for k in range(folds):
         if any(n[f"n{k}_{label}"] in (0, total[label]) for label in (0, 1)):
             continue
-        fits = estimator.fitMultiple(train.where(F.col("fold") != k), grid)
+        rest, held = train.where(F.col("fold") != k).cache(), train.where(F.col("fold") == k).cache()
+        fits = estimator.fitMultiple(rest, grid)
         with ThreadPool(parallelism) as pool:
             fitted = pool.map(lambda _: next(fits), grid)
-        held = train.where(F.col("fold") == k)
         scored = reduce(DataFrame.unionAll, [model.transform(held).select(
             F.lit(i).alias("point"), "label", class_one_score().alias("score")) for i, model in fitted])
         for row in metrics.roc_auc(scored, ["point"]).collect():
             found[row["point"]].append(row["auc"])
+        rest.unpersist()
+        held.unpersist()
     return [sum(aucs) / len(aucs) if aucs else None for aucs in found]
 
 
@@ -128,15 +148,17 @@ def tune(model: str, train: DataFrame, folds: int = 3, seed: int = SEED, paralle
     wins ties), a table of every grid point's mean AUC, and the wall time.
     """
     s = spec(model, seed)
+    cv = CrossValidator(estimator=s.estimator, estimatorParamMaps=s.grid, evaluator=ExactAUCEvaluator(),
+                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
     t0 = time.perf_counter()
-    means = cross_validated_auc(s.estimator, s.grid, train, folds, parallelism)
-    best = best_point(means)
-    fitted = s.estimator.fit(train, s.grid[best])
+    fitted = cv.fit(train)
     seconds = time.perf_counter() - t0
-    rows = [tuple(pm[p] for _, p, _ in s.columns) + (means[i], i == best) for i, pm in enumerate(s.grid)]
+    means = list(fitted.avgMetrics)
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    rows = [tuple(pm[p] for _, p, _ in s.columns) + (float(means[i]), i == best) for i, pm in enumerate(s.grid)]
     schema = ", ".join(f"{name} {typ}" for name, _, typ in s.columns) + ", mean_auc double, best boolean"
     table = train.sparkSession.createDataFrame(rows, schema)
-    return Tuned(fitted, table, seconds)
+    return Tuned(fitted.bestModel, table, seconds)
 
 
 def tuning_table(estimator: Estimator, grid: list[dict], train: DataFrame, folds: int = 3, parallelism: int = 4) -> DataFrame:

@@ -22,7 +22,7 @@ def test_tuning_tables(spark, sf, name, grid):
     assert top > 0.8
 
 
-def test_grid_order_depth_slowest():
+def test_grid_order_depth_slowest(spark):
     s = models.spec("random_forest")
     pts = [(pm[s.estimator.maxDepth], pm[s.estimator.numTrees]) for pm in s.grid]
     assert pts == [(5, 5), (5, 10), (5, 15), (10, 5), (10, 10), (10, 15)]
