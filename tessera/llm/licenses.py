@@ -57,6 +57,8 @@ def _compressor(dictionary: str) -> zstandard.ZstdCompressor:
 def _notice(block: str, start: int, templates: list[_Template], plain, wording: float) -> dict | None:
     """The template that saves most bytes, among those whose wording agrees."""
     words = [(m.group().lower(), m.end()) for m in _WORD.finditer(block)]
+    if not words:
+        return None
     found = []
     for template in templates:
         part = block[:words[min(len(template.words), len(words)) - 1][1]]
@@ -94,7 +96,8 @@ def _scan(templates: dict[str, list[str]], wording: float):
                         continue
                     start = text.rfind("\n", 0, m.start()) + 1
                     # A notice may start in mid-line, after the sentence before it.
-                    starts = [start, *(start + s.end() for s in re.finditer(r"[.!?;:]\s+", text[start:m.start()][-longest:]))]
+                    near = max(start, m.start() - longest)
+                    starts = [start, *(near + s.end() for s in re.finditer(r"[.!?;:]\s+", text[near:m.start()]))]
                     found = [_notice(text[at:at + 2 * longest], at, known, plain, wording) for at in {start, starts[-1]}]
                     if found := [notice for notice in found if notice]:
                         notices.append(max(found, key=lambda notice: notice["wording"]))

@@ -56,6 +56,12 @@ def test_license_notices(spark):
                      6: [("Apache-2.0", 0), ("GPL-3.0", 49)], 7: [("Apache-2.0", 0)]}
 
 
+def test_license_notice_late_in_a_long_line(spark):
+    prose = "Some prose without any end " * 20 + "here. "
+    docs = spark.createDataFrame([(prose + "Released under the MIT License.",)], "text string")
+    assert [(n["license"], n["position"]) for n in with_license_notices(docs).first()["notices"]] == [("MIT", len(prose))]
+
+
 def test_model_probabilities_sum_to_one():
     counts = np.random.default_rng(0).poisson(0.05, (32,) * 4) * np.random.default_rng(1).integers(1, 9, (32,) * 4)
     assert np.allclose(np.exp(kneser_ney(counts)).sum(axis=-1), 1)
