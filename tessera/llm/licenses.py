@@ -54,8 +54,8 @@ def _compressor(dictionary: str) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=raw, write_content_size=False, write_checksum=False)
 
 
-def _notice(block: str, start: int, templates: list[_Template], plain, wording: float) -> dict | None:
-    """The template that saves most bytes, among those whose wording agrees."""
+def _notice(block: str, start: int, templates: list[_Template], plain, wording: float) -> tuple[dict, int] | None:
+    """The template that saves most bytes, among those whose wording agrees, and where its last word ends."""
     words = [(m.group().lower(), m.end()) for m in _WORD.finditer(block)]
     if not words:
         return None
@@ -64,20 +64,23 @@ def _notice(block: str, start: int, templates: list[_Template], plain, wording:
         part = block[:words[min(len(template.words), len(words)) - 1][1]]
         size = len(plain.compress(part.encode()))
         found.append((1 - len(template.compressor.compress(part.encode())) / size, template))
-    best = None
+    best, end = None, 0
     for saving, template in sorted(found, key=lambda f: -f[0])[:3]:
         own = [w for w, _ in words[:len(template.words)]]
         match = SequenceMatcher(None, template.words, own, autojunk=False)
-        missing, added = [], []
+        missing, added, last = [], [], 0
         for kind, a, b, c, d in match.get_opcodes():
             if kind != "equal":
                 missing += template.words[a:b]
                 added += own[c:d]
+            else:
+                last = d
         agrees = 1 - len(missing) / len(template.words)
         if agrees >= wording and (best is None or agrees > best["wording"]):
             best = {"position": start, "license": template.license, "saving": saving, "wording": agrees,
                     "missing": missing, "added": added}
-    return best
+            end = start + words[last - 1][1]
+    return best and (best, end)
 
 
 def _scan(templates: dict[str, list[str]], wording: float):
@@ -94,14 +97,16 @@ def _scan(templates: dict[str, list[str]], wording: float):
                 for m in cue.finditer(text or ""):
                     if m.start() < done:
                         continue
-                    start = text.rfind("\n", 0, m.start()) + 1
+                    start = max(text.rfind("\n", 0, m.start()) + 1, done)
                     # A notice may start in mid-line, after the sentence before it.
                     near = max(start, m.start() - longest)
                     starts = [start, *(near + s.end() for s in re.finditer(r"[.!?;:]\s+", text[near:m.start()]))]
                     found = [_notice(text[at:at + 2 * longest], at, known, plain, wording) for at in {start, starts[-1]}]
                     if found := [notice for notice in found if notice]:
-                        notices.append(max(found, key=lambda notice: notice["wording"]))
-                        done = text.find("\n", m.end()) % (len(text) + 1)
+                        notice, end = max(found, key=lambda notice: notice[0]["wording"])
+                        notices.append(notice)
+                        following = _WORD.search(text, end)
+                        done = following.start() if following else len(text)
                 out.append(notices)
             yield pa.array(out, pa.list_(pa.struct(
                 [("position", pa.int32()), ("license", pa.string()), ("saving", pa.float64()), ("wording", pa.float64()),
@@ -118,7 +123,7 @@ def with_license_notices(docs: DataFrame, text_col: str = "text", templates: dic
     three templates that save most bytes are compared word by word; the closest
     one wins if it shares at least ``wording`` of its words, and the words that
     it misses or adds are reported. ``position`` counts characters. NULL and
-    empty texts have no notices; one notice per line is reported.
+    empty texts have no notices. The search goes on after a notice's last word.
     """
     text = F.col(text_col)
     scan = F.arrow_udf(_scan(templates or TEMPLATES, wording), NOTICES)

@@ -62,6 +62,14 @@ def test_license_notice_late_in_a_long_line(spark):
     assert [(n["license"], n["position"]) for n in with_license_notices(docs).first()["notices"]] == [("MIT", len(prose))]
 
 
+def test_several_license_notices_in_one_line(spark):
+    first, prose = "Released under the MIT License. ", "Much more prose follows here. " * 100
+    text = first + "Licensed under CC BY 4.0. " + prose + "Licensed under the Apache License, Version 2.0."
+    found = with_license_notices(spark.createDataFrame([(text,)], "text string")).first()["notices"]
+    assert [(n["license"], n["position"]) for n in found] == [
+        ("MIT", 0), ("CC-BY-4.0", len(first)), ("Apache-2.0", text.index("Licensed under the Apache"))]
+
+
 def test_model_probabilities_sum_to_one():
     counts = np.random.default_rng(0).poisson(0.05, (32,) * 4) * np.random.default_rng(1).integers(1, 9, (32,) * 4)
     assert np.allclose(np.exp(kneser_ney(counts)).sum(axis=-1), 1)
