@@ -12,6 +12,7 @@ from tessera.llm.exact_duplicates import (EXACT_DUPLICATE_DOCUMENTS_SQL, exact_d
                                           exact_duplicate_groups)
 from tessera.llm.fuzzy_lines import drop_repeated_lines, repeated_lines
 from tessera.llm.near_duplicates import near_duplicate_groups
+from tessera.llm.stars import link_by_stars, shared_buckets
 from tests.oracle import assert_matches
 
 DOCS = "doc_id long, text string, n string, component string"
@@ -83,6 +84,14 @@ def test_components_of_chains_and_stars(spark):
     assert found == closure({i for pair in real for i in pair}, real)
 
 
+def test_links_far_from_every_hub_are_found(spark):
+    # Node 0 meets most others but is linked with none; 8 and 9 are linked only with each other.
+    members = [(bucket, node) for bucket, nodes in ((1, range(10)), (2, (0, 1)), (3, (0, 2))) for node in nodes]
+    shared = shared_buckets(spark.createDataFrame(members, "bucket long, node long"))
+    links = link_by_stars(shared, lambda pairs: pairs.filter("a = 8 and b = 9"))
+    assert [tuple(r) for r in links.collect()] == [(8, 9)]
+
+
 @pytest.mark.parametrize("bucket_keys", [1, 3, 1_000_000])
 def test_exact_duplicates_equal_brute_force(spark, texts, bucket_keys):
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in texts.items()], DOCS)
