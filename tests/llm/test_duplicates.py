@@ -144,3 +144,36 @@ def test_repeated_lines_equal_brute_force_when_few_words_change(spark):
     found = {r["doc_id"]: r["dropped"] for r in repeated_lines(docs).collect()}
     assert found == {k: [1] if seen.index(g) < k else [] for k, g in enumerate(seen)}
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.6])
+def test_near_lines_equal_brute_force(spark, similarity):
+    # Invented words. Lines of 4 to 50 words and copies with up to a quarter of the words changed, added or left out.
+    rng = random.Random(3)
+    common = ["".join(rng.choice(string.ascii_lowercase) for _ in range(4)) for _ in range(300)]
+    lines = []
+    for _ in range(60):
+        base = [rng.choice(common) for _ in range(rng.randint(4, 50))]
+        lines.append(base)
+        for _ in range(3):
+            copy = list(base)
+            for _ in range(rng.randint(1, max(1, len(base) // 4))):
+                at = rng.randrange(len(copy))
+                copy[at:at + rng.randint(0, 1)] = rng.choice([[], [rng.choice(common)]])
+            lines.append(copy or base)
+    rng.shuffle(lines)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    near = [(a, b) for a in range(len(lines)) for b in range(a)
+            if edits(lines[a], lines[b]) <= (1 - similarity) * max(len(lines[a]), len(lines[b])) + 1e-9]
+    group = closure(range(len(lines)), near)
+    docs = spark.createDataFrame([(i, " ".join(line), "x", None) for i, line in enumerate(lines)], DOCS)
+    found = {r["doc_id"]: r["dropped"] for r in repeated_lines(docs, similarity=similarity).collect()}
+    assert found == {i: [] if group[i] == i else [0] for i in group}
