@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.events import ordered_position
@@ -36,13 +36,12 @@ def _runs(nodes: DataFrame) -> DataFrame:
     Neighbours come from lags and leads by every offset in a run, masked by the
     node's slot and by the run's length.
     """
-    nodes = nodes.withColumn("parent", F.expr(f"place div {WIDTH}"))
-    whole = Window.partitionBy("tree", "parent")
-    run, slot = whole.orderBy("place"), F.col("place") % WIDTH
-    nodes = nodes.withColumn("_length", F.count("*").over(whole))
-    before = [F.when(slot >= j, F.lag("digest", j).over(run)).otherwise("") for j in range(WIDTH - 1, 0, -1)]
-    after = [F.when(slot + j < F.col("_length"), F.lead("digest", j).over(run)).otherwise("") for j in range(1, WIDTH)]
-    return nodes.withColumns({"left": F.concat(*before), "right": F.concat(*after)})
+    run = "over (partition by tree, parent order by place)"
+    before = [f"if(slot >= {j}, lag(digest, {j}) {run}, '')" for j in range(WIDTH - 1, 0, -1)]
+    after = [f"if(slot + {j} < length, lead(digest, {j}) {run}, '')" for j in range(1, WIDTH)]
+    return (nodes.selectExpr("*", f"place div {WIDTH} as parent", f"place % {WIDTH} as slot")
+            .selectExpr("*", "count(*) over (partition by tree, parent) as length")
+            .selectExpr("*", f"concat({', '.join(before)}) as left", f"concat({', '.join(after)}) as right"))
 
 
 def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -60,7 +59,7 @@ def _with_paths(leaves: DataFrame, ends: Callable[[DataFrame], DataFrame]) -> Da
     while True:
         per_tree = levels[-1].groupBy("tree").agg(F.count("*").alias("nodes"), F.min("digest").alias("digest"))
         tops.append(per_tree.filter("nodes = 1").select("tree", F.lit(len(levels) - 1).alias("level"), "digest"))
-        parents = (_runs(levels[-1]).filter(f"place % {WIDTH} = 0 and not (parent = 0 and _length = 1)")
+        parents = (_runs(levels[-1]).filter("slot = 0 and not (parent = 0 and length = 1)")
                    .select("tree", F.col("parent").alias("place"), F.sha2(F.concat("digest", "right"), 256).alias("digest"))
                    .checkpoint())
         if parents.isEmpty():
@@ -77,6 +76,7 @@ def _with_paths(leaves: DataFrame, ends: Callable[[DataFrame], DataFrame]) -> Da
         above = _runs(levels[level]).join(over, ["tree", "parent"])
         above = above.withColumn("path", F.when(F.col("_top"), F.col("_path")).otherwise(
             F.concat(F.array(F.struct("left", "right")), "_path")))
+        above = above.select("tree", "place", "path", *handed).checkpoint() if level else above
     return above
 
 
