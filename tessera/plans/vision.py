@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.images import base64_text, jpeg_file_name
 from tessera.operators import images as ops
-from tessera.sources.images import export_names, fetch_bytes, write_images
+from tessera.sources.images import Encoder, Opener, download_files, export_names, export_pictures, fetch_bytes
 from tessera.sources.tables import read_table, run_dir
 
 MIN_CONFIDENCE = 0.85
@@ -143,8 +143,17 @@ def _named_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         jpeg_file_name(F.col("output_name")), F.concat(F.col("image_id").cast("string"), F.lit(".jpg"))))
 
 
+def _saved(drawn: DataFrame, out: str, encoder: Encoder | None) -> DataFrame:
+    """Write the table ``out/images`` and, with an encoder, every picture as a named file below ``out/files``; read it."""
+    drawn.write.parquet(f"{out}/images")
+    saved = drawn.sparkSession.read.parquet(f"{out}/images")
+    if encoder is not None:
+        export_pictures(saved, f"{out}/files", encoder)
+    return saved
+
+
 def face_detection_job(spark: SparkSession, data_dir: str, model_factory: Callable,
-                       out_dir: str | None = None, encoder: Callable | None = None) -> DataFrame:
+                       out_dir: str | None = None, encoder: Encoder | None = None) -> DataFrame:
     """Detect faces, keep confident boxes, draw them and save one named file per request.
 
     Detection, suppression, the confidence cut and drawing run in one pass
@@ -155,13 +164,12 @@ def face_detection_job(spark: SparkSession, data_dir: str, model_factory: Callab
     out = out_dir or run_dir(spark, "face_detection")
     drawn = ops.detect_and_draw(_named_requests(spark, data_dir), model_factory, MIN_CONFIDENCE,
                                 keep=("file_name",))
-    write_images(drawn, f"{out}/images", encoder=encoder)
-    return spark.read.parquet(f"{out}/images").select(
+    return _saved(drawn, out, encoder).select(
         "image_id", "file_name", F.col("faces").cast("bigint").alias("faces"), "height", "width", "n_channels")
 
 
 def segmentation_overlay_job(spark: SparkSession, data_dir: str, model_factory: Callable,
-                             out_dir: str | None = None, encoder: Callable | None = None) -> DataFrame:
+                             out_dir: str | None = None, encoder: Encoder | None = None) -> DataFrame:
     """Segment every named request, blend its masks on top and save one file per request.
 
     Segmentation, ranking and blending run in one pass per picture, written
@@ -171,11 +179,23 @@ def segmentation_overlay_job(spark: SparkSession, data_dir: str, model_factory:
     out = out_dir or run_dir(spark, "segmentation_overlay")
     blended = ops.segment_and_overlay(_named_requests(spark, data_dir), model_factory, 0.35, 0,
                                       keep=("file_name",))
-    write_images(blended, f"{out}/images", encoder=encoder)
-    return spark.read.parquet(f"{out}/images").select(
+    return _saved(blended, out, encoder).select(
         "image_id", "file_name", F.size("masks").cast("bigint").alias("masks"), "height", "width", "n_channels")
 
 
+def photo_export_job(spark: SparkSession, data_dir: str, encoder: Encoder, out_dir: str | None = None) -> DataFrame:
+    """Save every valid photo as a file under its requested name, encoded by the caller, and read the files back."""
+    named = _named_requests(spark, data_dir)
+    photos = ops.valid_photos(named).select("image_id", "file_name", "image.height", "image.width",
+                                            F.col("image.nChannels").alias("n_channels"), "image.data")
+    return export_pictures(photos, out_dir or run_dir(spark, "photo_export"), encoder)
+
+
+def download_photos_job(spark: SparkSession, data_dir: str, opener: Opener, out_dir: str | None = None) -> DataFrame:
+    """Download every requested picture once, whatever its size, and tell how each request went."""
+    return download_files(_photos(spark, data_dir).select("image_id", "uri"), out_dir or run_dir(spark, "downloads"), opener=opener)
+
+
 def face_crops_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every confidently detected face cut out of its photo."""
     return ops.crop_boxes(_photos(spark, data_dir), confident_faces(_detections(spark, data_dir)))
