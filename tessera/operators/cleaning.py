@@ -45,9 +45,18 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
     return df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
 
 
-def encode_label(col: str, negative: str = "galaxy") -> Column:
-    """0.0 when ``col`` equals ``negative`` exactly, 1.0 otherwise (NULL included)."""
-    return F.when(F.col(col) == F.lit(negative), F.lit(0.0)).otherwise(F.lit(1.0))
+def encode_label(col: str, negative: str = "galaxy", positive: str | None = None) -> Column:
+    """0.0 when ``col`` equals ``negative`` exactly, 1.0 otherwise (NULL included).
+
+    With ``positive``, only that class gives 1.0; a row of any other class, or
+    of none, fails the query with an error that names it.
+    """
+    one = F.lit(1.0)
+    if positive is not None:
+        found = F.coalesce(F.concat(F.lit("'"), F.col(col), F.lit("'")), F.lit("NULL"))
+        wrong = F.raise_error(F.concat(F.lit(f"unexpected class in column {col}: "), found)).cast("double")
+        one = F.when(F.col(col) == positive, 1.0).otherwise(wrong)
+    return F.when(F.col(col) == negative, 0.0).otherwise(one)
 
 
 def _long_counts(df: DataFrame, named: list[tuple[str, list[Column]]], names: list[str]) -> DataFrame:

@@ -17,15 +17,20 @@ from pyspark.sql import functions as F
 from tessera.operators.cleaning import SENTINEL, encode_label
 
 
-def clean_rows(df: DataFrame, features: list[str], sentinel_cols: tuple[str, ...] = ("rowv", "colv"),
-               sentinel: float = SENTINEL) -> DataFrame:
-    """Rows whose sentinel columns differ from ``sentinel`` and whose features are not NULL/NaN."""
+def usable(features: list[str], sentinel_cols: tuple[str, ...] = ("rowv", "colv"), sentinel: float = SENTINEL) -> Column:
+    """Whether a row's features are neither NULL nor NaN and its sentinel columns differ from ``sentinel``."""
     cond = F.lit(True)
     for c in sentinel_cols:
         cond = cond & (F.col(c) != F.lit(sentinel))
     for c in features:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return df.where(cond)
+    return F.coalesce(cond, F.lit(False))
+
+
+def clean_rows(df: DataFrame, features: list[str], sentinel_cols: tuple[str, ...] = ("rowv", "colv"),
+               sentinel: float = SENTINEL) -> DataFrame:
+    """The ``usable`` rows."""
+    return df.where(usable(features, sentinel_cols, sentinel))
 
 
 def with_label(df: DataFrame, type_col: str = "type", negative: str = "galaxy",
@@ -155,22 +160,94 @@ def minmax_scaled(features: list[str], stats: list[tuple[float | None, float | N
     return F.array(*parts).alias(out)
 
 
-def hash_fraction(key: Column, seed: int, salt: str) -> Column:
-    """A deterministic pseudo-random number in [0, 1) per key, seed and salt.
+HASH_BITS = 60
+STEP_BITS = 12
 
-    It depends only on the key's value, so the assignment is the same on every
-    run and for every partitioning, and repeated rows of one key agree.
-    """
-    h = F.xxhash64(F.lit(salt), F.lit(seed), key)
-    return F.pmod(h, F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
+
+def key_hash(key: str, seed: int, salt: str) -> Column:
+    """A pseudo-random whole number below ``2 ** HASH_BITS`` that depends only on key, seed and salt."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(salt), F.lit(seed), F.col(key)), 64 - HASH_BITS)
 
 
-def split_column(key: str, test_fraction: float = 0.2, seed: int = 1701) -> Column:
-    """'test' for about ``test_fraction`` of keys, 'train' for the rest."""
-    return (F.when(hash_fraction(F.col(key), seed, "split") < F.lit(test_fraction), F.lit("test"))
-             .otherwise(F.lit("train")))
+def _wanted_ranks(sizes: dict, shares: tuple[float, ...]) -> dict:
+    """For each label, how many of its keys lie below each cut: ``shares`` of all keys, every part with every label if it can be."""
+    ranks, before, parts = {}, 0, len(shares) + 1
+    for label, size in sizes.items():
+        found = []
+        for i, share in enumerate(shares):
+            rank = round(share * (before + size)) - round(share * before)
+            if size >= parts:
+                rank = min(max(rank, i + 1, found[-1] + 1 if found else 1), size - (parts - 1 - i))
+            found.append(rank)
+        ranks[label], before = found, before + size
+    return ranks
 
 
-def fold_column(key: str, folds: int = 3, seed: int = 1701) -> Column:
-    """Cross-validation fold 0..folds-1 per key, independent of the train/test split."""
-    return F.floor(hash_fraction(F.col(key), seed, "fold") * F.lit(folds)).cast("int")
+def stratified_cuts(df: DataFrame, key: str, shares: tuple[float, ...], seed: int, salt: str,
+                    label: str = "label") -> dict:
+    """Hash values that cut the distinct keys of every label at exactly the ranks that ``shares`` (rising) ask for.
+
+    Keys of a label are put in order of their hash. A histogram over the first
+    bits of all hashes tells in which bin a rank lies; the next one looks only
+    into those bins, until a cut falls between two keys. Only histograms reach
+    the driver, whatever the number of keys. ``label`` must have few values; of
+    a key with several the smallest counts.
+    """
+    keys = df.groupBy(key_hash(key, seed, salt).alias("hash")).agg(F.min(label).alias("label"))
+    shift, cuts, open_ = HASH_BITS, {}, None
+    while open_ is None or open_:
+        shift -= STEP_BITS
+        rows = keys
+        if open_ is not None:
+            rows = keys.filter(F.shiftright("hash", shift + STEP_BITS).isin(*{prefix for prefix, _ in open_.values()}))
+        bins: dict = {}
+        for r in rows.groupBy("label", F.shiftright("hash", shift).alias("bin")).count().collect():
+            bins.setdefault(r["label"], {})[r["bin"]] = r["count"]
+        if open_ is None:
+            sizes = {name: sum(bins[name].values()) for name in sorted(bins, key=lambda v: (v is not None, v))}
+            open_ = {(name, i): (0, rank) for name, found in _wanted_ranks(sizes, shares).items() for i, rank in enumerate(found)}
+        left = {}
+        for place, (prefix, rank) in open_.items():
+            low = prefix << STEP_BITS
+            for bin_, count in sorted(bins[place[0]].items()):
+                if bin_ < low:
+                    continue
+                if rank == 0 or shift == 0 and rank < count:
+                    cuts[place] = bin_ << shift
+                    break
+                if rank < count:
+                    left[place] = (bin_, rank)
+                    break
+                rank -= count
+            else:
+                cuts[place] = (prefix + 1) << (shift + STEP_BITS)
+        open_ = left
+    return {name: [cuts[name, i] for i in range(len(shares))] for name in dict.fromkeys(name for name, _ in cuts)}
+
+
+def part_column(key: str, cuts: dict, seed: int, salt: str, label: str = "label") -> Column:
+    """Which part (0, 1, ...) of its label's keys, as cut by ``stratified_cuts``, a row belongs to."""
+    hashed, part = key_hash(key, seed, salt), F.lit(0)
+    for name, found in cuts.items():
+        place = sum((hashed >= cut).cast("int") for cut in found)
+        part = F.when(F.col(label).eqNullSafe(F.lit(name)), place).otherwise(part)
+    return part
+
+
+def split_column(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 1701, label: str = "label") -> Column:
+    """'test' for ``test_fraction`` of the keys of ``df``, exact to one key, 'train' for the rest.
+
+    Both sides hold every label that has two keys or more. Rows of one key go
+    to one side, on every run and however the table is partitioned.
+    """
+    cuts = stratified_cuts(df, key, (test_fraction,), seed, "split", label)
+    return F.when(part_column(key, cuts, seed, "split", label) == 0, "test").otherwise("train")
+
+
+def fold_column(df: DataFrame, key: str, folds: int = 3, seed: int = 1701, label: str = "label") -> Column:
+    """Cross-validation fold 0..folds-1 of each key of ``df``, independent of the train/test split.
+
+    Folds are equally large to one key and hold every label that has at least one key for each.
+    """
+    cuts = stratified_cuts(df, key, tuple((i + 1) / folds for i in range(folds - 1)), seed, "fold", label)
+    return part_column(key, cuts, seed, "fold", label)

@@ -9,24 +9,26 @@ are fitted concurrently (``parallelism``) over a cached training set.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
-from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics
 from tessera.operators.features import fold_column
 
 SEED = 1701
+# A training set of n rows gets the square root of n over this many partitions.
+ROOT_ROWS_PER_PARTITION = 20
 MODELS = ("logistic_regression", "naive_bayes", "decision_tree", "random_forest")
 DEFAULT_BATTERY = ("logistic_regression", "decision_tree", "random_forest")
 
@@ -62,25 +64,9 @@ def spec(model: str, seed: int = SEED) -> Spec:
     raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
 
 
-def class_one_score(probability: str = "probability") -> F.Column:
-    return vector_to_array(F.col(probability))[1]
-
-
-class ExactAUCEvaluator(Evaluator):
-    """Exact ROC AUC of the class-1 probability (ties count one half), computed on the cluster."""
-
-    def __init__(self, label: str = "label", probability: str = "probability"):
-        super().__init__()
-        self.label = label
-        self.probability = probability
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        scored = dataset.select(F.col(self.label).alias("label"), class_one_score(self.probability).alias("score"))
-        auc = metrics.roc_auc(scored, []).first()["auc"]
-        return float("nan") if auc is None else float(auc)
-
-    def isLargerBetter(self) -> bool:
-        return True
+def class_one_score(scored: DataFrame) -> Column:
+    """Probability of class 1, or the signed decision value of a classifier that has no probabilities."""
+    return vector_to_array(F.col("probability" if "probability" in scored.columns else "rawPrediction"))[1]
 
 
 def cross_validated_auc(estimator: Estimator, grid: list[dict], train: DataFrame, folds: int = 3,
@@ -91,25 +77,32 @@ def cross_validated_auc(estimator: Estimator, grid: list[dict], train: DataFrame
     out; without any other fold the mean is None. All grid points of a fold are
     fitted side by side and evaluated in one job.
     """
+    unknown = {p.name for point in grid for p in point if not estimator.hasParam(p.name)}
+    if unknown:
+        raise ValueError(f"{type(estimator).__name__} has no parameter {', '.join(sorted(unknown))}")
     classes = [F.count_if((F.col("fold") == k) & (F.col("label") == label)).alias(f"n{k}_{int(label)}")
                for k in range(folds) for label in (0.0, 1.0)]
     n = train.agg(*classes).first()
     total = [sum(n[f"n{k}_{label}"] for k in range(folds)) for label in (0, 1)]
-    found: list[list[float]] = [[] for _ in grid]
-    for k in range(folds):
-        if any(n[f"n{k}_{label}"] in (0, total[label]) for label in (0, 1)):
-            continue
-        rest, held = train.where(F.col("fold") != k).cache(), train.where(F.col("fold") == k).cache()
+
+    def of_fold(k: int) -> list[float]:
+        rest, held = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
         fits = estimator.fitMultiple(rest, grid)
         with ThreadPool(parallelism) as pool:
             fitted = pool.map(lambda _: next(fits), grid)
-        scored = reduce(DataFrame.unionAll, [model.transform(held).select(
-            F.lit(i).alias("point"), "label", class_one_score().alias("score")) for i, model in fitted])
-        for row in metrics.roc_auc(scored, ["point"]).collect():
-            found[row["point"]].append(row["auc"])
-        rest.unpersist()
-        held.unpersist()
-    return [sum(aucs) / len(aucs) if aucs else None for aucs in found]
+        scored = []
+        for i, model in fitted:
+            rows = model.transform(held)
+            scored.append(rows.select(F.lit(i).alias("point"), "label", class_one_score(rows).alias("score")))
+        scores = reduce(DataFrame.unionAll, scored).cache()
+        aucs = metrics.roc_auc(scores, ["point"]).collect()
+        scores.unpersist()
+        return [row["auc"] for row in sorted(aucs, key=lambda row: row["point"])]
+
+    whole = [k for k in range(folds) if not any(n[f"n{k}_{label}"] in (0, total[label]) for label in (0, 1))]
+    with ThreadPool(max(len(whole), 1)) as pool:
+        found = pool.map(of_fold, whole)
+    return [sum(aucs) / len(aucs) if aucs else None for aucs in ([fold[i] for fold in found] for i in range(len(grid)))]
 
 
 def best_point(means: list[float | None]) -> int:
@@ -118,60 +111,90 @@ def best_point(means: list[float | None]) -> int:
 
 
 def as_training(df: DataFrame, features: str = "features", key: str = "objID", folds: int = 3,
-                seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``label``, ``features`` as an ML vector and a seeded ``fold`` column from the key."""
+                seed: int = SEED) -> DataFrame:
+    """``key``, ``label``, ``features`` as an ML vector and a seeded ``fold`` column from the key."""
     return df.select(key, "label", array_to_vector(F.col(features)).alias("features"),
-                     fold_column(key, folds, seed).alias("fold"), *keep)
+                     fold_column(df, key, folds, seed).alias("fold"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has task slots.
+def spread(df: DataFrame, key: str = "objID") -> DataFrame:
+    """``df`` dealt by ``key`` over partitions whose number follows from its rows, and ordered in each.
 
-    Iterative fits run one task per partition per pass; a small training set
-    read from a single file would otherwise use one core for every pass.
+    Iterative fits run one task per partition per pass, and sampling ones draw
+    by partition: this way fits neither idle nor depend on the cluster.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(math.ceil((df.count() + 1) ** 0.5 / ROOT_ROWS_PER_PARTITION), key).sortWithinPartitions(key)
 
 
 @dataclass
 class Tuned:
+    """A classifier fitted at the best point of its grid, and how every point did."""
+
     model: Model
-    table: DataFrame
+    grid: list[dict]
+    means: list[float | None]
     seconds: float
 
+    @property
+    def best(self) -> int:
+        return best_point(self.means)
+
+
+def fit_best(estimator: Estimator, grid: list[dict], train: DataFrame, folds: int = 3, parallelism: int = 4) -> Tuned:
+    """Search ``grid`` by cross-validated AUC on ``train`` (label, features, fold) and fit the best point on all of it."""
+    started = time.perf_counter()
+    means = cross_validated_auc(estimator, grid, train, folds, parallelism)
+    model = estimator.fit(train, grid[best_point(means)])
+    return Tuned(model, grid, means, time.perf_counter() - started)
+
 
 def tune(model: str, train: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int = 4) -> Tuned:
-    """Cross-validate the model's grid on ``train`` (label, features, fold).
+    """``fit_best`` for one of ``MODELS`` over its own grid."""
+    s = spec(model, seed)
+    return fit_best(s.estimator, s.grid, train, folds, parallelism)
 
-    Returns the best model refitted on all of ``train`` (the first grid point
-    wins ties), a table of every grid point's mean AUC, and the wall time.
-    """
+
+def grid_table(model: str, train: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int = 4) -> DataFrame:
+    """One row per grid point of one of ``MODELS``: its values, mean_auc and best."""
     s = spec(model, seed)
-    cv = CrossValidator(estimator=s.estimator, estimatorParamMaps=s.grid, evaluator=ExactAUCEvaluator(),
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
-    t0 = time.perf_counter()
-    fitted = cv.fit(train)
-    seconds = time.perf_counter() - t0
-    means = list(fitted.avgMetrics)
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
-    rows = [tuple(pm[p] for _, p, _ in s.columns) + (float(means[i]), i == best) for i, pm in enumerate(s.grid)]
+    means = cross_validated_auc(s.estimator, s.grid, train, folds, parallelism)
+    rows = [tuple(point[p] for _, p, _ in s.columns) + (means[i], i == best_point(means)) for i, point in enumerate(s.grid)]
     schema = ", ".join(f"{name} {typ}" for name, _, typ in s.columns) + ", mean_auc double, best boolean"
-    table = train.sparkSession.createDataFrame(rows, schema)
-    return Tuned(fitted.bestModel, table, seconds)
+    return train.sparkSession.createDataFrame(rows, schema)
 
 
 def tuning_table(estimator: Estimator, grid: list[dict], train: DataFrame, folds: int = 3, parallelism: int = 4) -> DataFrame:
-    """Any classifier over any grid: point (from 1), params by name, mean_auc and best."""
+    """Any classifier over any grid: point (from 1), params by name, mean_auc and best.
+
+    Parameters are numbers if all values of the grid are, text otherwise.
+    """
+    numbers = all(isinstance(v, (int, float)) for point in grid for v in point.values())
+    kind, typ = (float, "double") if numbers else (str, "string")
     means = cross_validated_auc(estimator, grid, train, folds, parallelism)
-    rows = [(i + 1, {p.name: float(v) for p, v in point.items()}, means[i], i == best_point(means)) for i, point in enumerate(grid)]
-    return train.sparkSession.createDataFrame(rows, "point int, params map<string,double>, mean_auc double, best boolean")
+    rows = [(i + 1, {p.name: kind(v) for p, v in point.items()}, means[i], i == best_point(means)) for i, point in enumerate(grid)]
+    return train.sparkSession.createDataFrame(rows, f"point int, params map<string,{typ}>, mean_auc double, best boolean")
+
+
+def save_model(model: Model, path: str) -> None:
+    """Save any fitted model to the new folder ``path``."""
+    PipelineModel([model]).write().save(path)
+
+
+def load_model(path: str) -> Model:
+    """A model saved by ``save_model``; its kind need not be known."""
+    return PipelineModel.load(path)
 
 
 def predict(model: Model, df: DataFrame, keep: tuple[str, ...] = ("objID", "label")) -> DataFrame:
-    """``keep`` columns plus score (class-1 probability) and prediction (1.0 when score > 0.5)."""
-    scored = model.transform(df).select(*keep, class_one_score().alias("score"))
-    return scored.withColumn("prediction", F.when(F.col("score") > 0.5, 1.0).otherwise(0.0))
+    """``keep`` columns plus score and prediction.
+
+    The score is the probability of class 1 and the prediction 1.0 above 0.5;
+    for a classifier without probabilities it is the decision value, and 0 the limit.
+    """
+    scored = model.transform(df)
+    limit = 0.5 if "probability" in scored.columns else 0.0
+    return (scored.select(*keep, class_one_score(scored).alias("score"))
+            .withColumn("prediction", F.when(F.col("score") > limit, 1.0).otherwise(0.0)))
 
 
 def run_battery(train: DataFrame, test: DataFrame, models: tuple[str, ...] = DEFAULT_BATTERY,
@@ -188,8 +211,9 @@ def run_battery(train: DataFrame, test: DataFrame, models: tuple[str, ...] = DEF
         reports = []
         for name in models:
             tuned = tune(name, train, folds, seed, parallelism)
-            scored = predict(tuned.model, test)
+            scored = predict(tuned.model, test).cache()
             row = metrics.evaluate(scored, []).first()
+            scored.unpersist()
             reports.append((name, row["roc"], row["accuracy"], row["kappa"], row["recall"], row["f1"],
                             round(tuned.seconds, 3)))
     finally:

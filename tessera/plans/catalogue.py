@@ -220,8 +220,8 @@ def minmax_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 assignment of the distinct clean objects."""
-    objects = clean_catalogue(spark, data_dir).select("objID").distinct()
-    return objects.select("objID", features.split_column("objID", 0.2, SEED).alias("split"))
+    objects = clean_catalogue(spark, data_dir).select("objID", "label").dropDuplicates(["objID"])
+    return objects.select("objID", features.split_column(objects, "objID", 0.2, SEED).alias("split"))
 
 
 def correlation_matrix_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

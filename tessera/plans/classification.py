@@ -8,17 +8,21 @@ independent hash of it.
 
 from __future__ import annotations
 
+import json
+import uuid
+from functools import reduce
+
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import cleaning, features, models
+from tessera.operators import cleaning, features, metrics, models
 from tessera.plans.catalogue import MEASUREMENTS, SEED, SKY_SCHEMA, catalogue, clean_catalogue
 from tessera.sources.matrix import write_matrix
-from tessera.sources.reports import write_reports
+from tessera.sources.reports import write_reports, write_texts
 from tessera.sources.tables import run_dir
 
 # Features of the classification jobs: every catalogue column except the class, in table order.
@@ -34,13 +38,13 @@ def scaled_rows(df: DataFrame, feats: list[str], scaler: str) -> DataFrame:
         col = features.minmax_scaled(feats, features.fit_minmax(df, feats), "scaled")
     else:
         raise ValueError(f"unknown scaler {scaler!r}")
-    return df.select("objID", "label", col, features.split_column("objID", 0.2, SEED).alias("split"))
+    return df.select("objID", "label", col, features.split_column(df, "objID", 0.2, SEED).alias("split"))
 
 
 def training_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(train, test) as label, features vector and fold."""
-    data = models.as_training(rows, "scaled", "objID", 3, SEED, keep=("split",))
-    return data.where("split = 'train'").drop("split"), data.where("split = 'test'").drop("split")
+    """(train, test) as objID, label and features vector, training rows with their fold."""
+    train = models.as_training(rows.where("split = 'train'"), "scaled", "objID", 3, SEED)
+    return train, rows.where("split = 'test'").select("objID", "label", array_to_vector("scaled").alias("features"))
 
 
 def _measurement_sets(spark: SparkSession, data_dir: str, scaler: str) -> tuple[DataFrame, DataFrame]:
@@ -51,8 +55,7 @@ def _tune_query(spark: SparkSession, data_dir: str, model: str, scaler: str) ->
     train, _ = _measurement_sets(spark, data_dir, scaler)
     train = models.spread(train).cache()
     try:
-        table = models.tune(model, train, 3, SEED, PARALLELISM).table
-        return spark.createDataFrame(table.collect(), table.schema)
+        return models.grid_table(model, train, 3, SEED, PARALLELISM)
     finally:
         train.unpersist()
 
@@ -92,10 +95,8 @@ def tune_supplied_classifier(spark: SparkSession, data_dir: str, estimator: Esti
 
 def score_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression (regParam 0.01) fitted on the training rows, scoring every test row."""
-    rows = scaled_rows(clean_catalogue(spark, data_dir), MEASUREMENTS, "standard")
-    train, _ = training_sets(rows)
+    train, test = _measurement_sets(spark, data_dir, "standard")
     model = LogisticRegression(maxIter=10, elasticNetParam=0.8, regParam=0.01).fit(models.spread(train))
-    test = rows.where("split = 'test'").select("objID", "label", array_to_vector("scaled").alias("features"))
     return models.predict(model, test)
 
 
@@ -105,12 +106,73 @@ def model_battery(spark: SparkSession, data_dir: str, chosen: tuple[str, ...] =
     return models.run_battery(train, test, chosen, 3, SEED, PARALLELISM)
 
 
+def classify_unlabelled_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn star from galaxy by the objects of known class, save the model, and classify all other objects with it.
+
+    Objects with a missing measurement get no class. The model is a random
+    forest, saved to ``out_dir/model``; the scores come from the saved one.
+    """
+    path = f"{out_dir or run_dir(spark, 'classify_unlabelled')}/model"
+    objects = catalogue(spark, data_dir).distinct().withColumn("_usable", features.usable(MEASUREMENTS))
+    known = F.coalesce(F.col("type").isin("galaxy", "star"), F.lit(False))
+    learned = objects.where(known & F.col("_usable")).select(
+        "objID", cleaning.encode_label("type", "galaxy", "star").alias("label"), features.assemble(objects, MEASUREMENTS))
+    train = models.spread(models.as_training(learned)).cache()
+    try:
+        models.save_model(models.tune("random_forest", train, 3, SEED, PARALLELISM).model, path)
+    finally:
+        train.unpersist()
+    filled = F.array(*[F.when(F.col("_usable"), F.col(c)).otherwise(0.0) for c in MEASUREMENTS])
+    others = objects.where(~known).select("objID", "type", "_usable", array_to_vector(filled).alias("features"))
+    scored = models.predict(models.load_model(path), others, keep=("objID", "type", "_usable"))
+    return scored.select("objID", "type", F.when(F.col("_usable"), F.col("score")).alias("score"),
+                         F.when(F.col("_usable"), F.when(F.col("prediction") == 1, "star").otherwise("galaxy"))
+                         .alias("predicted_type"))
+
+
+def usual_suspects() -> dict[str, tuple[Estimator, list[dict]]]:
+    """A linear support vector machine and a decision tree, with small grids."""
+    svm, tree = LinearSVC(), DecisionTreeClassifier(seed=SEED)
+    return {"linear_svm": (svm, ParamGridBuilder().addGrid(svm.regParam, [0.1, 0.01]).build()),
+            "decision_tree": (tree, ParamGridBuilder().addGrid(tree.impurity, ["gini", "entropy"])
+                              .addGrid(tree.maxDepth, [5, 10]).build())}
+
+
+def supplied_classifiers_job(spark: SparkSession, data_dir: str, classifiers: dict[str, tuple[Estimator, list[dict]]] | None = None,
+                             out_dir: str | None = None) -> DataFrame:
+    """Tune, fit and save the caller's classifiers, and score the test objects with the saved models.
+
+    ``classifiers`` has an estimator and its grid by name; ``usual_suspects``
+    when none are given. Below ``out_dir`` every run saves its models to a new
+    folder, and replaces the metric reports ``reports/standard_scaler/<name>.csv``
+    and the chosen grid points ``chosen/<name>.json``.
+    """
+    out = out_dir or run_dir(spark, "supplied_classifiers")
+    train, test = _measurement_sets(spark, data_dir, "standard")
+    train, test = models.spread(train).cache(), test.dropDuplicates(["objID"])
+    scored, chosen = [], {}
+    try:
+        for name, (estimator, grid) in (classifiers or usual_suspects()).items():
+            tuned = models.fit_best(estimator, grid, train, 3, PARALLELISM)
+            path = f"{out}/models/{uuid.uuid4().hex}/{name}"
+            models.save_model(tuned.model, path)
+            chosen[f"{name}.json"] = json.dumps({"mean_auc": tuned.means[tuned.best], "model": path,
+                                                 "params": {p.name: v for p, v in grid[tuned.best].items()}})
+            scored.append(models.predict(models.load_model(path), test).select(F.lit(name).alias("model"), "*"))
+    finally:
+        train.unpersist()
+    write_texts(chosen, f"{out}/chosen")
+    result = reduce(DataFrame.unionAll, scored)
+    write_reports(metrics.evaluate(result, ["model"]).withColumn("variant", F.lit("standard_scaler")), f"{out}/reports")
+    return result
+
+
 def _describe(raw: DataFrame) -> None:
-    """Print schema, row and column counts and class balance (one aggregation pass)."""
+    """Print schema, row and column counts and the most frequent classes."""
     raw.printSchema()
-    counts = cleaning.class_counts(raw, "type").collect()
-    print(f"rows: {sum(r['count'] for r in counts)}  columns: {len(raw.columns)}")
-    for r in sorted(counts, key=lambda r: (r["type"] is None, r["type"] or "")):
+    counts = cleaning.class_counts(raw, "type")
+    print(f"rows: {raw.count()}  columns: {len(raw.columns)}")
+    for r in counts.orderBy(F.desc("count"), "type").limit(20).collect():
         print(f"  {r['type']!r}: {r['count']}")
 
 

@@ -7,34 +7,36 @@ Spark CSV write produces); empty parts and ``_SUCCESS`` markers are ignored.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tessera.sources.stored_files import remove_staging, store_file
 
 REPORT_HEADER = ["ROC", "Precision", "Kappa", "Recall", "F-Score"]
 METRICS = ["roc", "accuracy", "kappa", "recall", "f1"]
 
 
-def write_reports(report: DataFrame, root: str, by: tuple[str, str] = ("variant", "model")) -> list[str]:
-    """Write one ``<root>/<variant>/<model>.csv`` report per row of ``report``.
+def write_texts(texts: dict[str, str], root: str) -> list[str]:
+    """Write a few small texts as files of the given names below ``root``, replacing earlier ones; return their paths."""
+    staging = f"_staging-{uuid.uuid4().hex}"
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda name: store_file(root, staging, name, [texts[name].encode()]), texts))
+    if texts:
+        remove_staging(root, staging)
+    return [f"{root.rstrip('/')}/{name}" for name in texts]
 
-    ``report`` has one row per (variant, model), so it is small; each row is
-    written as its own single-file CSV dataset. Returns the written paths.
-    """
-    spark = report.sparkSession
-    schema = T.StructType([T.StructField(h, T.DoubleType()) for h in REPORT_HEADER])
 
-    def write(row) -> str:
-        path = f"{root.rstrip('/')}/{row[by[0]]}/{row[by[1]]}.csv"
-        (spark.createDataFrame([tuple(row[m] for m in METRICS)], schema).coalesce(1)
-              .write.mode("errorifexists").option("header", True).csv(path))
-        return path
+def write_reports(report: DataFrame, root: str, by: tuple[str, str] = ("variant", "model")) -> list[str]:
+    """Write one file ``<root>/<variant>/<model>.csv`` per row of ``report``, replacing earlier ones; return their paths.
 
-    # Each file is a tiny job of its own; submit a few at a time.
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        return list(pool.map(write, report.select(*by, *METRICS).collect()))
+    ``report`` has one row per (variant, model), so it is small.
+    """
+    rows = report.select(*by, *METRICS).collect()
+    values = {f"{r[by[0]]}/{r[by[1]]}.csv": ",".join("" if r[m] is None else str(float(r[m])) for m in METRICS) for r in rows}
+    return write_texts({name: f"{','.join(REPORT_HEADER)}\n{line}\n" for name, line in values.items()}, root)
 
 
 def read_report_files(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +47,7 @@ def read_report_files(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/").split("://")[-1]
     base = base[len("file:"):] if base.startswith("file:") else base
     start = F.instr(F.col("abs_path"), F.lit(base)) + F.lit(len(base) + 1)
-    rel = F.substr(F.col("abs_path"), start, F.lit(1 << 20))
+    rel = F.substr(F.col("abs_path"), start)
     return files.select(rel.alias("path"), "content")
 
 

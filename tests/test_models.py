@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import os
+
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tessera.operators import models
+from tessera.operators import features, models
+from tessera.operators.cleaning import encode_label
 from tessera.plans import classification as cls
 
 
@@ -79,3 +85,38 @@ def test_supplied_classifier_and_one_class_folds(spark):
     assert [r.point for r in table] == [1, 2, 3] and table[2].params == {"regParam": 0.01}
     assert [r.best for r in table].count(True) == 1 and not table[1].best and all(0.9 < r.mean_auc <= 1 for r in table)
     assert models.cross_validated_auc(lr, [{}], train.where("label = 1")) == [None]
+    with pytest.raises(ValueError, match="no parameter maxDepth"):
+        models.cross_validated_auc(lr, [{DecisionTreeClassifier().maxDepth: 3}], train)
+
+
+def test_unexpected_classes_are_named(spark):
+    types = spark.createDataFrame([("galaxy",), ("star",)], "type string")
+    assert [r[0] for r in types.select(encode_label("type", "galaxy", "star")).collect()] == [0.0, 1.0]
+    for wrong in ("qso", None):
+        with pytest.raises(Exception, match=f"unexpected class in column type: {wrong and repr(wrong) or 'NULL'}"):
+            types.union(spark.createDataFrame([(wrong,)], "type string")).select(encode_label("type", "galaxy", "star")).collect()
+
+
+def test_unlabelled_objects_are_classified_with_the_saved_model(spark, sf, tmp_path):
+    got = cls.classify_unlabelled_job(spark, sf, str(tmp_path))
+    rows = {r.objID: r for r in got.collect()}
+    objects = cls.catalogue(spark, sf).distinct().withColumn("usable", features.usable(cls.MEASUREMENTS))
+    wanted = {r.objID: r for r in objects.where("type is null or type not in ('galaxy', 'star')").collect()}
+    assert set(rows) == set(wanted) and got.count() == len(rows)
+    for key, r in rows.items():
+        assert r.type == wanted[key].type and (r.score is not None) == wanted[key].usable
+        assert r.score is None and r.predicted_type is None or r.predicted_type == ("star" if r.score > 0.5 else "galaxy")
+    model = models.load_model(f"{tmp_path}/model")
+    vectors = objects.where("usable").select("objID", array_to_vector(features.assemble(objects, cls.MEASUREMENTS)).alias("features"))
+    again = {r.objID: r.score for r in models.predict(model, vectors, keep=("objID",)).collect()}
+    assert all(again[key] == r.score for key, r in rows.items() if r.score is not None)
+
+
+def test_supplied_classifiers_replace_their_reports(spark, sf, tmp_path):
+    svm = LinearSVC(maxIter=5)
+    for _ in range(2):
+        got = cls.supplied_classifiers_job(spark, sf, {"svm": (svm, [{svm.regParam: 0.1}])}, str(tmp_path)).collect()
+        assert all(r.prediction == float(r.score > 0) for r in got) and len({r.objID for r in got}) == len(got)
+        assert {r.prediction for r in got} == {0.0, 1.0}
+    assert os.listdir(tmp_path / "reports" / "standard_scaler") == ["svm.csv"] and len(os.listdir(tmp_path / "models")) == 2
+    assert json.loads((tmp_path / "chosen" / "svm.json").read_text())["params"] == {"regParam": 0.1}

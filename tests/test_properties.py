@@ -83,15 +83,24 @@ def test_positions_do_not_depend_on_partitioning(spark, rows, parts):
 
 @SETTINGS
 @given(keys=st.lists(st.integers(-(1 << 62), 1 << 62), min_size=1, max_size=60, unique=True),
-       parts=st.integers(1, 5))
-def test_split_is_a_function_of_the_key(spark, keys, parts):
-    df = spark.createDataFrame([(k,) for k in keys], "objID long")
-    a = {r.objID: r.s for r in df.select("objID", features.split_column("objID").alias("s")).collect()}
-    b = {r.objID: r.s for r in df.repartition(parts).select("objID", features.split_column("objID").alias("s"))
-         .collect()}
-    assert a == b and set(a) == set(keys) and set(a.values()) <= {"train", "test"}
-    folds = {r.f for r in df.select(features.fold_column("objID", 3).alias("f")).collect()}
-    assert folds <= {0, 1, 2}
+       ones=st.integers(0, 60), parts=st.integers(1, 5))
+def test_split_is_exact_and_a_function_of_the_key(spark, keys, ones, parts):
+    df = spark.createDataFrame([(k, float(i < ones)) for i, k in enumerate(keys)] * 2, "objID long, label double")
+
+    def assigned(rows):
+        return {r.objID: (r.label, r.side, r.fold) for r in rows.select(
+            "*", features.split_column(rows, "objID").alias("side"), features.fold_column(rows, "objID", 3).alias("fold")).collect()}
+
+    found = assigned(df)
+    assert found == assigned(df.repartition(parts)) and set(found) == set(keys)
+    both = [n for n in (min(ones, len(keys)), len(keys) - min(ones, len(keys))) if n]
+    test = sum(side == "test" for _, side, _ in found.values())
+    assert abs(test - 0.2 * len(keys)) <= 0.5 or min(both) < 5
+    for label in {label for label, _, _ in found.values()}:
+        sides = [side for name, side, _ in found.values() if name == label]
+        folds = [fold for name, _, fold in found.values() if name == label]
+        assert len(sides) < 2 or set(sides) == {"train", "test"}
+        assert len(folds) < 3 or set(folds) == {0, 1, 2} and max(map(folds.count, range(3))) - min(map(folds.count, range(3))) <= 2
 
 
 def _py_alerts(ups, step_s=30, hold_s=300):
