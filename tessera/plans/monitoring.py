@@ -242,3 +242,13 @@ SELECT backend, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, count(*) AS
        count(*) FILTER (WHERE status >= 500) AS failed, max(duration_ms) AS slowest_ms
 FROM ({_REQUESTS_SQL}) GROUP BY ALL
 """
+
+CLIENT_VISITS_STREAM_SQL = f"""
+WITH q AS (SELECT *, split_part(path, '?', 1) AS page, epoch_us(ts) AS us FROM ({_REQUESTS_SQL})),
+     g AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY client_ip ORDER BY ts, request_id) <= 1800000000
+                          THEN 0 ELSE 1 END AS starts FROM q),
+     v AS (SELECT *, sum(starts) OVER (PARTITION BY client_ip ORDER BY ts, request_id) AS visit FROM g)
+SELECT client_ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requests, count(DISTINCT page) AS pages,
+       max(page) FILTER (WHERE starts = 1) AS first_page, count(*) FILTER (WHERE status >= 500) AS failed
+FROM v GROUP BY client_ip, visit
+"""
