@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tessera.operators.events import previous_row
+from tessera.operators.ordering import Ordered
 
 
 def normalise_dn(dn: Column) -> Column:
@@ -98,9 +98,10 @@ def entry_changes(entries: DataFrame) -> DataFrame:
         return F.flatten(F.transform(F.map_entries(attrs), lambda e: F.transform(
             e["value"], lambda v: F.struct(e["key"].alias("attribute"), v.alias("value")))))
 
-    history = previous_row(entries.withColumn("dn", normalise_dn(F.col("dn"))), ["dn"], ["path", "file_id", "entry_no"], ["attrs"])
-    sets = history.where("prev_attrs is not null").select(
-        "dn", "file_id", "entry_no", pairs("attrs").alias("now"), pairs("prev_attrs").alias("before"))
+    named = entries.withColumn("dn", normalise_dn(F.col("dn")))
+    history = Ordered(named, ["dn"], ["path", "file_id", "entry_no"]).with_previous(["attrs"]).result()
+    sets = history.where("previous.attrs is not null").select(
+        "dn", "file_id", "entry_no", pairs("attrs").alias("now"), pairs("previous.attrs").alias("before"))
     changed = F.explode(F.array(F.struct(F.array_except("now", "before").alias("pairs"), F.lit("added").alias("change")),
                                 F.struct(F.array_except("before", "now").alias("pairs"), F.lit("removed").alias("change"))))
     return (sets.select("dn", "file_id", "entry_no", changed.alias("c"))

@@ -1,13 +1,8 @@
 """Event-log operators: running counters, sustained-condition alerts, health states, traffic.
 
-Counters are positions in a total order. A plain ``row_number()`` window puts
-a whole key (or, without keys, the whole log) into one task, so positions are
-computed in two levels instead: rows are range-partitioned on
-``(keys, order)`` (a hot key spreads over many partitions), each partition is
-sorted and numbered locally, and the per-(partition, key) counts are
-prefix-summed over the small offsets table and added back. Run detection
-(alerts, health states) is built on the same positions instead of per-key
-windows, so no series, server or page is ever gathered into one task.
+Counters, runs of samples and states are worked out in the order of time within
+each key by ``tessera.operators.ordering``, which spreads a key over many tasks:
+no series, server or page is ever gathered into one.
 """
 
 from __future__ import annotations
@@ -15,35 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FIVE_MINUTES_US = 5 * 60 * 1_000_000
-
-
-def ordered_position(df: DataFrame, keys: list[str], order: list[str], out: str = "position",
-                     partitions: int | None = None, distinct: bool = False) -> DataFrame:
-    """1-based position of every row within its ``keys`` group in ``order`` order.
+from tessera.operators.ordering import Ordered, ordered_position
 
-    ``order`` must be a total order within a group (include a unique column).
-    With ``distinct``, rows equal in ``keys`` and ``order`` count once. They
-    are removed first, by an aggregation that collapses copies map-side, so
-    even a row copied a great many times never crowds one range partition.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = [*keys, *order]
-    ranged = (df.dropDuplicates(cols) if distinct else df).repartitionByRange(n, *cols)
-    # The local numbering depends on physical partitions and row order, so it
-    # is materialised once (a reliable checkpoint in the shared folder) before
-    # the offsets are computed from it and joined back to it.
-    tagged = (ranged.sortWithinPartitions(*cols)
-                .select("*", F.spark_partition_id().alias("_part"),
-                        F.monotonically_increasing_id().alias("_mid"))
-                .checkpoint(eager=True))
-    runs = tagged.groupBy("_part", *keys).agg(F.min("_mid").alias("_first"),
-                                              F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    joined = tagged.join(offsets.drop("_cnt"), ["_part", *keys])
-    pos = F.col("_before") + (F.col("_mid") - F.col("_first")) + F.lit(1)
-    return joined.withColumn(out, pos.cast("bigint")).drop("_part", "_mid", "_first", "_before")
+FIVE_MINUTES_US = 5 * 60 * 1_000_000
 
 
 def running_count(events: DataFrame, id_col: str, order_by: list[str], keys: list[str] = (),
@@ -61,98 +30,84 @@ def page_of(path: Column) -> Column:
     return F.substring_index(path, "?", 1)
 
 
-def previous_row(df: DataFrame, keys: list[str], order: list[str], cols: list[str],
-                 prefix: str = "prev_", position: str | None = None) -> DataFrame:
-    """Adds the previous row's ``cols`` (NULL for a key's first row) within each key in ``order``.
-
-    Rows are numbered with ``ordered_position`` and joined to their
-    predecessor on (key, position): a join on unique keys, so a key holding
-    a large share of the rows spreads over many tasks. ``position`` names a
-    column that keeps the numbers.
-    """
-    pos = ordered_position(df, keys, order, "_pos")
-    prev = pos.select(*keys, (F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(prefix + c) for c in cols])
-    joined = pos.join(prev, [*keys, "_pos"], "left")
-    return joined.withColumnRenamed("_pos", position) if position else joined.drop("_pos")
+def _micros_since(earlier: str, ts: str) -> Column:
+    return F.unix_micros(ts) - F.unix_micros(earlier)
 
 
 def down_runs(samples: DataFrame, series: list[str], ts: str = "ts", down: Column | None = None,
-              hold_us: int = FIVE_MINUTES_US) -> DataFrame:
+              hold_us: int = FIVE_MINUTES_US, max_gap_us: int | None = None, ranges: int | None = None) -> DataFrame:
     """Per sample of each series (ts order): ``is_down``, ``run_start`` and alert ``state``.
 
-    A down run is a maximal sequence of consecutive down samples; ``state`` is
-    'inactive' when the sample is not down, 'pending' while the run has lasted
-    less than ``hold_us`` and 'firing' from then on. Runs are identified
-    without per-series windows: a down sample's run is the number of samples
-    before it that are not down (its position among all samples minus its
-    position among down samples), so a series of any size spreads over many
-    tasks. ``ts`` must be unique within a series.
+    A down run is a maximal sequence of consecutive down samples, none more
+    than ``max_gap_us`` after the one before; ``state`` is 'inactive' when the
+    sample is not down, 'pending' while the run has lasted less than
+    ``hold_us`` and 'firing' from then on. ``ts`` must be unique within a series.
     """
     cond = down if down is not None else (F.col("up") < F.lit(1.0))
-    s = samples.withColumn("is_down", F.coalesce(cond, F.lit(False)))
-    everything = ordered_position(s, series, [ts], "_pos_all")
-    downs = ordered_position(everything.where("is_down"), series, [ts], "_pos_down")
-    downs = downs.withColumn("_run", F.col("_pos_all") - F.col("_pos_down"))
-    starts = downs.groupBy(*series, "_run").agg(F.min(ts).alias("run_start"))
-    held = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("run_start"))
-    down_rows = (downs.join(starts, [*series, "_run"])
-                      .withColumn("state", F.when(held >= F.lit(hold_us), F.lit("firing"))
-                                  .otherwise(F.lit("pending")))
-                      .drop("_pos_all", "_pos_down"))
-    up_rows = (everything.where("NOT is_down").drop("_pos_all")
-                         .withColumn("_run", F.lit(None).cast("bigint"))
-                         .withColumn("run_start", F.lit(None).cast("timestamp"))
-                         .withColumn("state", F.lit("inactive")))
-    return down_rows.unionByName(up_rows)
+    rows = samples.withColumn("is_down", F.coalesce(cond, F.lit(False)))
+    goes_on = F.coalesce(F.col("_previous.is_down"), F.lit(False))
+    if max_gap_us is not None:
+        goes_on = goes_on & (_micros_since(f"_previous.{ts}", ts) <= max_gap_us)
+    found = (Ordered(rows, series, [ts], ranges).with_previous([ts, "is_down"], "_previous")
+             .with_last(F.when(F.col("is_down") & ~goes_on, F.col(ts)), "run_start").result())
+    state = F.when(~F.col("is_down"), "inactive").when(_micros_since("run_start", ts) >= hold_us, "firing").otherwise("pending")
+    return found.drop("_previous").withColumns({"state": state, "run_start": F.when(F.col("is_down"), F.col("run_start"))})
 
 
 def alert_episodes(states: DataFrame, series: list[str], ts: str = "ts") -> DataFrame:
     """One row per down run that reached 'firing': run_start, fired_at, last_down, down_samples."""
     return (states.where("is_down")
-                  .groupBy(*series, "_run")
-                  .agg(F.min("run_start").alias("run_start"),
-                       F.min(F.when(F.col("state") == "firing", F.col(ts))).alias("fired_at"),
+                  .groupBy(*series, "run_start")
+                  .agg(F.min(F.when(F.col("state") == "firing", F.col(ts))).alias("fired_at"),
                        F.max(ts).alias("last_down"),
                        F.count(F.lit(1)).alias("down_samples"))
-                  .where(F.col("fired_at").isNotNull())
-                  .drop("_run"))
+                  .where(F.col("fired_at").isNotNull()))
 
 
-def health_states(probes: DataFrame, key: list[str], ts: str = "ts", ok: str = "ok") -> DataFrame:
-    """State after every probe: 'down' at the second of two consecutive failures, 'up' after a success.
+def alerts_with_end(samples: DataFrame, series: list[str], ts: str = "ts", up: str = "up", hold_us: int = FIVE_MINUTES_US,
+                    max_gap_us: int | None = None, ranges: int | None = None) -> DataFrame:
+    """``alert_episodes`` with ``ended_by``: what the sample after a run tells.
 
-    With fall 2 and rise 1 the state after a probe depends only on it and the
-    probe before it: down exactly when both failed.
+    'end' if there is none, 'gap' if it comes more than ``max_gap_us`` later,
+    otherwise 'stale' if it is NaN and 'recovery' if not.
     """
-    with_prev = previous_row(probes, key, [ts], [ok])
-    state = F.when(~F.col(ok) & (F.col("prev_" + ok) == F.lit(False)), F.lit("down")).otherwise(F.lit("up"))
-    return with_prev.withColumn("state", state).drop("prev_" + ok)
-
-
-def down_periods(probes: DataFrame, key: list[str], ts: str = "ts", ok: str = "ok",
-                 extra: list[str] = ()) -> DataFrame:
-    """One row per up-to-down change: down_at, up_at (next success, NULL if none), failed_probes.
-
-    A run of failures is identified by the number of successes before it
-    (position among all probes minus position among failures); the probe
-    that marks the server down is the run's second failure and the one that
-    brings it back is the probe right after the run's last failure.
+    episodes = alert_episodes(down_runs(samples, series, ts, F.col(up) < 1, hold_us, max_gap_us, ranges), series, ts)
+    gap = F.lit(False) if max_gap_us is None else _micros_since(f"_previous.{ts}", ts) > max_gap_us
+    why = F.when(gap, "gap").when(F.isnan(up), "stale").when((F.col(up) >= 1) | F.col(up).isNull(), "recovery")
+    after = (Ordered(samples, series, [ts], ranges).with_previous([ts, up], "_previous").result()
+             .where(F.col(f"_previous.{up}") < 1)
+             .select(*series, F.col(f"_previous.{ts}").alias("last_down"), why.alias("ended_by")).where("ended_by is not null"))
+    return episodes.join(after, [*series, "last_down"], "left").withColumn("ended_by", F.coalesce("ended_by", F.lit("end")))
+
+
+def health_states(probes: DataFrame, key: list[str], ts: str = "ts", ok: str = "ok", fall: Column | int = 2,
+                  rise: Column | int = 1, initial: Column | str = "up", ranges: int | None = None) -> DataFrame:
+    """State after every probe: 'down' from the ``fall``-th failure in a row on, 'up' from the ``rise``-th success on.
+
+    Before that, a server is in state ``initial``. Also added are the probe's
+    ``position`` among its server's, and that of the ``first`` one of its run of
+    equal results. The settings may be columns.
     """
-    everything = ordered_position(probes, key, [ts], "_pos_all")
-    fails = ordered_position(everything.where(~F.col(ok)), key, [ts], "_pos_fail")
-    fails = fails.withColumn("_grp", F.col("_pos_all") - F.col("_pos_fail"))
-    runs = (fails.groupBy(*key, "_grp")
-                 .agg(*[F.first(c).alias(c) for c in extra],
-                      F.min("_pos_fail").alias("_first"), F.max("_pos_all").alias("_last"),
-                      F.count(F.lit(1)).alias("failed_probes"))
-                 .where(F.col("failed_probes") >= 2))
-    second = (fails.join(runs.select(*key, "_grp", "_first"), [*key, "_grp"])
-                   .where(F.col("_pos_fail") == F.col("_first") + 1)
-                   .select(*key, "_grp", F.col(ts).alias("down_at")))
-    recovered = everything.where(F.col(ok)).select(*key, (F.col("_pos_all") - 1).alias("_last"),
-                                                   F.col(ts).alias("up_at"))
-    return (runs.join(second, [*key, "_grp"]).join(recovered, [*key, "_last"], "left")
-                .drop("_grp", "_first", "_last"))
+    fall, rise, initial = (v if isinstance(v, Column) else F.lit(v) for v in (fall, rise, initial))
+    changed = ~F.col(f"_previous.{ok}").eqNullSafe(F.col(ok))
+    in_a_row = F.col("position") - F.col("first") + 1
+    decided = F.when(F.col(ok) & (in_a_row >= rise), "up").when(~F.col(ok) & (in_a_row >= fall), "down")
+    found = (Ordered(probes, key, [ts], ranges).with_position().with_previous([ok], "_previous")
+             .with_last(F.when(changed, F.col("position")), "first").with_last(decided, "state").result())
+    return found.drop("_previous").withColumn("state", F.coalesce("state", initial))
+
+
+def down_periods(probes: DataFrame, key: list[str], ts: str = "ts", ok: str = "ok", extra: list[str] = (),
+                 ranges: int | None = None) -> DataFrame:
+    """One row per up-to-down change: down_at (second failure in a row), up_at (next success, NULL if none), failed_probes."""
+    states = health_states(probes, key, ts, ok, ranges=ranges)
+    runs = (states.where(~F.col(ok)).groupBy(*key, "first")
+            .agg(*[F.first(c).alias(c) for c in extra],
+                 F.min(F.when(F.col("position") == F.col("first") + 1, F.col(ts))).alias("down_at"),
+                 (F.max("position") + 1).alias("position"), F.count(F.lit(1)).alias("failed_probes"))
+            .where(F.col("failed_probes") >= 2))
+    recovered = states.where(F.col(ok)).select(*key, "position", F.col(ts).alias("up_at"))
+    return runs.join(recovered, [*key, "position"], "left").drop("first", "position")
 
 
 def traffic_stats(requests: DataFrame, group: list[str], share_within: list[str] = (),
@@ -173,7 +128,7 @@ def traffic_stats(requests: DataFrame, group: list[str], share_within: list[str]
 
 
 def availability(samples: DataFrame, series: list[str], ts: str = "ts", up: str = "up",
-                 max_gap_us: int = FIVE_MINUTES_US, hold_us: int = FIVE_MINUTES_US) -> DataFrame:
+                 max_gap_us: int = FIVE_MINUTES_US, hold_us: int = FIVE_MINUTES_US, ranges: int | None = None) -> DataFrame:
     """Seconds up, down and unknown of every series, and its outages.
 
     A sample's state (up from 1 on, down below, unknown when NaN or NULL) holds
@@ -183,25 +138,20 @@ def availability(samples: DataFrame, series: list[str], ts: str = "ts", up: str
     within a series.
     """
     state = F.when(F.isnan(up) | F.col(up).isNull(), "unknown").when(F.col(up) >= 1, "up").otherwise("down")
-    placed = previous_row(samples.withColumn("state", state), series, [ts], [ts, "state"], position="_pos")
-    gap = F.unix_micros(ts) - F.unix_micros("prev_" + ts)
-    placed = placed.withColumn("_gap", gap).withColumn("_held", F.least("_gap", F.lit(max_gap_us)))
+    goes_on = F.coalesce((F.col("_previous.state") == "down") & (_micros_since(f"_previous.{ts}", ts) <= max_gap_us), F.lit(False))
+    placed = (Ordered(samples.withColumn("state", state), series, [ts], ranges).with_previous([ts, "state"], "_previous")
+              .with_last(F.when((F.col("state") == "down") & ~goes_on, F.col(ts)), "_run").result())
+    placed = placed.withColumn("_gap", _micros_since(f"_previous.{ts}", ts)).withColumn("_held", F.least("_gap", F.lit(max_gap_us)))
 
     def seconds(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("prev_state") == name, F.col("_held"))), F.lit(0))
+        return F.coalesce(F.sum(F.when(F.col("_previous.state") == name, F.col("_held"))), F.lit(0))
 
     times = placed.groupBy(*series).agg(
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), (seconds("up") / 1e6).alias("up_seconds"),
         (seconds("down") / 1e6).alias("down_seconds"),
         ((seconds("unknown") + F.coalesce(F.sum(F.col("_gap") - F.col("_held")), F.lit(0))) / 1e6).alias("unknown_seconds"))
-    # A run is known by the number of samples up to its first that don't continue a run.
-    goes_on = F.coalesce((F.col("state") == "down") & (F.col("prev_state") == "down") & (F.col("_gap") <= max_gap_us), F.lit(False))
-    placed = placed.withColumn("_goes_on", goes_on).select(*series, ts, "state", "_pos", "_goes_on")
-    first = ordered_position(placed.where("not _goes_on"), series, [ts], "_run")
-    later = ordered_position(placed.where("_goes_on"), series, [ts], "_nth").withColumn("_run", F.col("_pos") - F.col("_nth"))
-    outages = (first.unionByName(later.drop("_nth")).where("state = 'down'").groupBy(*series, "_run")
-               .agg((F.unix_micros(F.max(ts)) - F.unix_micros(F.min(ts))).alias("lasted"))
-               .where(F.col("lasted") >= hold_us).groupBy(*series).agg(F.count("*").alias("outages")))
+    outages = (placed.where("state = 'down'").groupBy(*series, "_run").agg(F.max(ts).alias("_end"))
+               .where(_micros_since("_run", "_end") >= hold_us).groupBy(*series).agg(F.count("*").alias("outages")))
     return times.join(outages, series, "left").select(
         *series, "first_ts", "last_ts", "up_seconds", "down_seconds", "unknown_seconds",
         F.try_divide("up_seconds", F.col("up_seconds") + F.col("down_seconds")).alias("availability"),
@@ -209,35 +159,24 @@ def availability(samples: DataFrame, series: list[str], ts: str = "ts", up: str
 
 
 def replay_health_checks(probes: DataFrame, settings: list[tuple[int, int, str]], key: str = "server", ts: str = "ts",
-                         ok: str = "ok") -> DataFrame:
+                         ok: str = "ok", ranges: int | None = None) -> DataFrame:
     """How often and how long each server is down under several (fall, rise, initial) settings.
 
-    A server goes down with the probe that completes ``fall`` failures in a row,
-    and up with the one that completes ``rise`` successes. Only these probes
-    can change a state, one at most for each run of equal results. The time down is
-    the sum of the times of all changes up, minus that of all changes down.
+    A down spell runs from the probe that began it (the first one for a server
+    that starts down) to the probe that ended it, else to the last one.
     """
     tried = F.explode(F.array(*[F.struct(F.lit(f).alias("fall"), F.lit(r).alias("rise"), F.lit(i).alias("initial"))
                                 for f, r, i in settings]))
     setting = [key, "fall", "rise", "initial"]
-    placed = ordered_position(probes.select(key, ts, ok), [key], [ts], "_pos")
-    runs = (ordered_position(placed, [key, ok], [ts], "_nth").groupBy(key, ok, (F.col("_pos") - F.col("_nth")).alias("_run"))
-            .agg(F.min("_pos").alias("_first"), F.count("*").alias("_n")))
-    needed = F.when(F.col(ok), F.col("rise")).otherwise(F.col("fall"))
-    decisive = (runs.select("*", tried.alias("_s")).select(key, ok, "_first", "_n", "_s.*").where(F.col("_n") >= needed)
-                .select(*setting, ok, (F.col("_first") + needed - 1).alias("_pos")).join(placed.select(key, "_pos", ts), [key, "_pos"]))
-    before = F.coalesce("prev_" + ok, F.col("initial") == "up")
-    micros = F.unix_micros(ts).cast("decimal(38,0)")
-    changes = (previous_row(decisive, setting, [ts], [ok]).where(F.col(ok) != before).groupBy(*setting)
-               .agg(F.count_if(~F.col(ok)).alias("downs"), F.count_if(ok).alias("ups"),
-                    F.sum(F.when(F.col(ok), micros).otherwise(-micros)).alias("between")))
-    servers = probes.groupBy(key).agg(F.max_by("backend", ts).alias("backend"), F.min(micros).alias("_from"), F.max(micros).alias("_to"))
-    downs, ups = F.coalesce("downs", F.lit(0)), F.coalesce("ups", F.lit(0))
-    down_first = (F.col("initial") == "down").cast("int")
-    down_last = downs + down_first - ups
-    time_down = F.coalesce("between", F.lit(0)) + down_last * F.col("_to") - down_first * F.col("_from")
-    return (servers.select("*", tried.alias("_s")).select("backend", key, "_from", "_to", "_s.*").join(changes, setting, "left")
-            .select("backend", *setting, downs.alias("down_changes"), (time_down.cast("double") / 1e6).alias("down_seconds")))
+    replayed = probes.select(key, "backend", ts, ok, tried.alias("_s")).select(key, "backend", ts, ok, "_s.*")
+    states = health_states(replayed, setting, ts, ok, F.col("fall"), F.col("rise"), F.col("initial"), ranges)
+    changes = Ordered(states.select(*setting, "backend", ts, "state"), setting, [ts], ranges).with_previous([ts, "state"], "_previous")
+    before = F.coalesce("_previous.state", "initial")
+    since = F.when(before == "down", _micros_since(f"_previous.{ts}", ts))
+    return changes.result().groupBy(*setting).agg(
+        F.max_by("backend", ts).alias("backend"), F.count_if((before == "up") & (F.col("state") == "down")).alias("down_changes"),
+        (F.coalesce(F.sum(since), F.lit(0)).cast("double") / 1e6).alias("down_seconds")).select(
+            "backend", *setting, "down_changes", "down_seconds")
 
 
 def outage_impact(periods: DataFrame, requests: DataFrame) -> DataFrame:

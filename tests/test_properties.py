@@ -125,7 +125,7 @@ def test_alert_states_follow_a_plain_state_machine(spark, ups, parts):
     t0 = dt.datetime(2026, 6, 1)
     rows = [("services", "h", t0 + dt.timedelta(seconds=30 * i), u) for i, u in enumerate(ups)]
     df = spark.createDataFrame(rows, "job string, instance string, ts timestamp, up double").repartition(parts)
-    got = [r.state for r in events.down_runs(df, ["job", "instance"]).orderBy("ts").collect()]
+    got = [r.state for r in events.down_runs(df, ["job", "instance"], ranges=parts).orderBy("ts").collect()]
     assert got == _py_alerts(ups)
 
 
@@ -136,13 +136,13 @@ def test_health_states_follow_a_plain_state_machine(spark, oks, parts):
     t0 = dt.datetime(2026, 6, 1)
     df = spark.createDataFrame([("b", "s", t0 + dt.timedelta(seconds=10 * i), ok) for i, ok in enumerate(oks)],
                                "backend string, server string, ts timestamp, ok boolean").repartition(parts)
-    got = [r.state for r in events.health_states(df, ["server"]).orderBy("ts").collect()]
+    got = [r.state for r in events.health_states(df, ["server"], ranges=parts).orderBy("ts").collect()]
     expected, fails = [], 0
     for ok in oks:
         fails = 0 if ok else fails + 1
         expected.append("down" if fails >= 2 else "up")
     assert got == expected
-    periods = sorted((p.down_at, p.up_at, p.failed_probes) for p in events.down_periods(df, ["server"]).collect())
+    periods = sorted((p.down_at, p.up_at, p.failed_probes) for p in events.down_periods(df, ["server"], ranges=parts).collect())
     runs, i = [], 0
     while i < len(oks):
         if not oks[i]:
