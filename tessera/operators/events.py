@@ -179,6 +179,36 @@ def replay_health_checks(probes: DataFrame, settings: list[tuple[int, int, str]]
             "backend", *setting, "down_changes", "down_seconds")
 
 
+def backend_capacity(probes: DataFrame, settings: dict[str, tuple[int, int, str]], usual: tuple[int, int, str],
+                     ranges: int | None = None) -> DataFrame:
+    """Every longest period in which a backend's numbers of watched servers and of those that are up stay the same.
+
+    ``probes`` has backend, server, ts and ok, each ts once a server.
+    ``settings`` gives (fall, rise, initial) by backend, ``usual`` those of all
+    others. A server belongs to the backend of its last probe and is watched
+    from its first probe up to its last.
+    """
+    homes = probes.groupBy("server").agg(F.max_by("backend", "ts").alias("backend"), F.min("ts").alias("_from"), F.max("ts").alias("_to"))
+    chosen = []
+    for i in range(3):
+        value = F.lit(usual[i])
+        for backend, setting in settings.items():
+            value = F.when(F.col("backend") == backend, setting[i]).otherwise(value)
+        chosen.append(value)
+    states = health_states(probes.select("server", "ts", "ok").join(homes, "server"), ["server"], "ts", "ok", *chosen, ranges)
+    seen = Ordered(states, ["server"], ["ts"], ranges).with_previous(["state"]).result()
+    first, last = F.col("ts") == F.col("_from"), F.col("ts") == F.col("_to")
+    was_up = F.coalesce((F.col("previous.state") == "up").cast("int"), F.lit(0))
+    is_up = F.when(last, 0).otherwise((F.col("state") == "up").cast("int"))
+    changes = (seen.groupBy("backend", "ts").agg(F.sum(first.cast("int") - last.cast("int")).alias("_watched"),
+                                                 F.sum(is_up - was_up).alias("_up"))
+               .where("_watched != 0 or _up != 0"))
+    levels = Ordered(changes, ["backend"], ["ts"], ranges).with_total("_watched", "watched").with_total("_up", "up")
+    return levels.with_previous(["ts", "watched", "up"]).result().where("previous.watched > 0").select(
+        "backend", F.col("previous.ts").alias("period_start"), F.col("ts").alias("period_end"),
+        F.col("previous.watched").cast("int").alias("watched"), F.col("previous.up").cast("int").alias("up"))
+
+
 def outage_impact(periods: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests and failures of the backend during every down period, and its failure share outside all of them.
 

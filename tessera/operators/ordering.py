@@ -91,6 +91,11 @@ class Ordered:
         before = F.coalesce(self._carried(F.count("*"), F.sum), F.lit(0))
         return self._add(out, (before + F.row_number().over(self.window)).cast("bigint"))
 
+    def with_total(self, value: str, out: str) -> Ordered:
+        """Running total of the column ``value``, the row itself included."""
+        before = F.coalesce(self._carried(F.sum(value), F.sum), F.lit(0))
+        return self._add(out, before + F.sum(value).over(self.window.rowsBetween(Window.unboundedPreceding, 0)))
+
     def with_previous(self, cols: list[str], out: str = "previous") -> Ordered:
         """``cols`` of the row before as a struct, NULL for a key's first row."""
         values, place = F.struct(*cols), F.struct(*self.order)

@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +110,28 @@ def health_check_settings_job(spark: SparkSession, data_dir: str,
     return events.replay_health_checks(usable_probes(spark, data_dir), settings)
 
 
+MINUTE_US = 60 * 1_000_000
+# Name, scrape job (None: every one), time to hold and longest gap between samples (None: no limit).
+ALERT_RULES = [("InstanceDown", ALERT_JOB, 5 * MINUTE_US, None), ("AnyDown", None, 5 * MINUTE_US, 2 * MINUTE_US),
+               ("AnyDownLong", None, 15 * MINUTE_US, 2 * MINUTE_US)]
+
+
+def alert_rules_job(spark: SparkSession, data_dir: str,
+                    rules: list[tuple[str, str | None, int, int | None]] = ALERT_RULES) -> DataFrame:
+    """Every alert that each of some rules would have fired on the recorded samples, and what ended it."""
+    samples = read_table(spark, data_dir, "scrape_samples").select(*SERIES, "ts", "up").dropDuplicates([*SERIES, "ts"])
+    found = [events.alerts_with_end(samples if job is None else samples.where(F.col("job") == job), SERIES, hold_us=hold, max_gap_us=gap)
+             .select(F.lit(name).alias("rule"), *SERIES, "run_start", "fired_at", "last_down", "down_samples", "ended_by")
+             for name, job, hold, gap in rules]
+    return reduce(DataFrame.unionAll, found)
+
+
+def backend_capacity_job(spark: SparkSession, data_dir: str, settings: dict[str, tuple[int, int, str]] | None = None,
+                         usual: tuple[int, int, str] = (3, 2, "down")) -> DataFrame:
+    """How many servers of each backend were watched and up at every moment, under health-check settings of its own."""
+    return events.backend_capacity(usable_probes(spark, data_dir), settings or {"files": (2, 1, "up")}, usual)
+
+
 def outage_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What server outages cost: requests and failures in every down period against the backend's usual failure share."""
     requests = _requests(spark, data_dir).select("request_id", "backend", "ts", "status").dropDuplicates(["request_id"])
@@ -252,3 +276,29 @@ SELECT client_ip, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS requ
        max(page) FILTER (WHERE starts = 1) AS first_page, count(*) FILTER (WHERE status >= 500) AS failed
 FROM v GROUP BY client_ip, visit
 """
+
+def alert_rules_sql(rules: list[tuple[str, str | None, int, int | None]] = ALERT_RULES) -> str:
+    """The DuckDB statement for ``rules``."""
+    listed = ", ".join(f"('{name}', {'NULL' if job is None else repr(job)}, {hold}, {gap or 'NULL'})" for name, job, hold, gap in rules)
+    return f"""
+WITH s AS (SELECT DISTINCT ON (job, instance, ts) job, instance, ts, epoch_us(ts) AS us, CAST(up AS VARCHAR) = 'nan' AS stale,
+                  CAST(up AS VARCHAR) <> 'nan' AND up < 1 AS down FROM scrape_samples),
+     r AS (SELECT * FROM s JOIN (VALUES {listed}) AS rules(rule, only_job, hold, max_gap) ON only_job IS NULL OR job = only_job),
+     n AS (SELECT *, lag(down) OVER w AS prev, us - lag(us) OVER w AS gap, lead(us) OVER w AS next_us, lead(stale) OVER w AS next_stale
+           FROM r WINDOW w AS (PARTITION BY rule, job, instance ORDER BY ts)),
+     g AS (SELECT *, sum(CASE WHEN down AND prev AND (max_gap IS NULL OR gap <= max_gap) THEN 0 ELSE 1 END)
+                     OVER (PARTITION BY rule, job, instance ORDER BY ts) AS run FROM n),
+     e AS (SELECT rule, job, instance, run, any_value(hold) AS hold, any_value(max_gap) AS max_gap, min(ts) AS run_start, max(ts) AS last_down,
+                  count(*) AS down_samples, max(us) AS last_us, arg_max(next_us, us) AS next_us, arg_max(next_stale, us) AS next_stale,
+                  min(us) AS first_us
+           FROM g WHERE down GROUP BY rule, job, instance, run)
+SELECT rule, job, instance, run_start,
+       (SELECT min(ts) FROM g WHERE g.rule = e.rule AND g.job = e.job AND g.instance = e.instance AND g.run = e.run
+                                AND g.us - e.first_us >= e.hold) AS fired_at,
+       last_down, down_samples,
+       CASE WHEN next_us IS NULL THEN 'end' WHEN next_us - last_us > max_gap THEN 'gap' WHEN next_stale THEN 'stale' ELSE 'recovery' END AS ended_by
+FROM e WHERE last_us - first_us >= hold
+"""
+
+
+ALERT_RULES_SQL = alert_rules_sql()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -76,6 +77,51 @@ def test_traffic_shares(spark):
     assert rep == {"a": (2, 300, 3, 0.75), "b": (1, 100, 5, 0.25)}
 
 
+@pytest.mark.parametrize("ranges", [1, 5])
+def test_settings_and_capacity_against_a_plain_replay(spark, ranges):
+    rng = random.Random(3)
+    probes = [(f"b{s % 2}", f"s{s}", _at(7 * s + 10 * i), rng.random() < 0.6) for s in range(5) for i in range([40, 30, 1, 25, 2][s])]
+    df = spark.createDataFrame(probes, "backend string, server string, ts timestamp, ok boolean")
+    settings, usual = {"b0": (2, 1, "up")}, (3, 2, "down")
+
+    def replay(server, fall, rise, state):
+        """(ts, state after the probe) in order."""
+        found, row, last = [], 0, None
+        for _, _, ts, ok in sorted(p for p in probes if p[1] == server):
+            row, last = (row + 1 if ok == last else 1), ok
+            state = "up" if ok and row >= rise else "down" if not ok and row >= fall else state
+            found.append((ts, state))
+        return found
+
+    tried = [(2, 1, "up"), (3, 2, "down"), (1, 1, "up")]
+    got = {(r.server, r.fall, r.rise, r.initial): (r.down_changes, r.down_seconds)
+           for r in events.replay_health_checks(df, tried, ranges=ranges).collect()}
+    for (server, *setting), found in got.items():
+        states = replay(server, *setting)
+        before = [setting[2]] + [s for _, s in states]
+        assert found[0] == sum(a == "up" and b == "down" for a, b in zip(before, before[1:]))
+        assert found[1] == sum((b - a).total_seconds() for (a, s), (b, _) in zip(states, states[1:]) if s == "down")
+    assert len(got) == 15
+
+    rows = events.backend_capacity(df, settings, usual, ranges).collect()
+    for backend in ("b0", "b1"):
+        servers = [replay(s, *settings.get(backend, usual)) for s in {p[1] for p in probes if p[0] == backend}]
+        wanted, times = [], sorted({ts for s in servers for ts, _ in s})
+        for a, b in zip(times, times[1:]):
+            watched = [s for s in servers if s[0][0] <= a < s[-1][0]]
+            level = (len(watched), sum([state for ts, state in s if ts <= a][-1] == "up" for s in watched))
+            if wanted and wanted[-1][1] == a and wanted[-1][2:] == level:
+                wanted[-1] = (wanted[-1][0], b, *level)
+            elif level[0]:
+                wanted.append((a, b, *level))
+        assert sorted((r.period_start, r.period_end, r.watched, r.up) for r in rows if r.backend == backend) == wanted
+
+
+def test_alert_rules_match_sql(spark, data_root):
+    d = os.path.join(data_root, "sf0.1")
+    assert_matches(mon.alert_rules_job(spark, d), d, mon.ALERT_RULES_SQL)
+
+
 @pytest.mark.parametrize("name", [
     "running_hit_count", "running_hit_count_by_path", "sustained_down_alerts", "alert_episodes",
     "backend_health_states", "server_down_periods", "traffic_stats_by_server", "backend_traffic_report",
