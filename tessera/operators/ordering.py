@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.ranges import range_of
 
-ROWS_PER_RANGE = 10_000
+ROWS_PER_RANGE = 100_000
 SAMPLES_PER_RANGE = 50
 
 
@@ -78,8 +78,9 @@ class Ordered:
                  .select((F.col("_range") + 1).alias("_range"), "_tail"))
         stretch = Window.partitionBy(F.get(self._stretch, F.col("_range") - 1)).orderBy("_range")
         carried = tails.select("_range", over_ranges(F.col("_tail")).over(stretch).alias("_carried"))
-        # One row a range.
-        self.rows = self.rows.join(F.broadcast(carried), "_range", "left")
+        # One row a range; fetched, so that later steps don't work it out again.
+        known = self.rows.sparkSession.createDataFrame(carried.collect(), carried.schema)
+        self.rows = self.rows.join(F.broadcast(known), "_range", "left")
         return F.when(self._comes_from_before, F.col("_carried"))
 
     def _add(self, out: str, value: Column) -> Ordered:
