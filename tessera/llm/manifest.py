@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.events import ordered_position
+from tessera.operators.ordering import ordered_position
 
 WIDTH = 8
 NO_PATH = "cast(array() as array<struct<left: string, right: string>>)"
@@ -46,7 +46,9 @@ def _runs(nodes: DataFrame) -> DataFrame:
 
 def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     """Rows (tree, ...) with their ``place`` in their tree, from 0."""
-    return ordered_position(rows, ["tree"], order, "place").withColumn("place", F.col("place") - 1).checkpoint()
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = ordered_position(rows, ["tree"], order, "place", ranges)
+    return placed.withColumn("place", F.col("place") - 1).checkpoint()
 
 
 def _with_paths(leaves: DataFrame, ends: Callable[[DataFrame], DataFrame]) -> DataFrame:

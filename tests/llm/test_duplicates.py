@@ -56,7 +56,23 @@ def texts():
     return dict(enumerate(out))
 
 
-def test_near_duplicates_equal_brute_force(spark, texts):
+@pytest.fixture(scope="module")
+def family():
+    # Invented copies of one text, each changed in its own places, some so much that only a few or none are near.
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    out = []
+    for i in range(400):
+        copy = list(base)
+        for _ in range(rng.randint(0, 6)):
+            copy[rng.randrange(150)] = f"x{rng.randrange(20 if i % 3 else 10**6)}"
+        out.append(" ".join(copy))
+    return dict(enumerate(out))
+
+
+@pytest.mark.parametrize("corpus", ["texts", "family"])
+def test_near_duplicates_equal_brute_force(spark, request, corpus):
+    texts = request.getfixturevalue(corpus)
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in texts.items()], DOCS)
     found = {r["doc_id"]: r for r in near_duplicate_groups(docs, percent=85).collect()}
     sets = {i: shingles(t) for i, t in texts.items()}
