@@ -36,7 +36,7 @@ from tessera.sources.tables import read_table, run_dir
 
 CHUNK_IDS = 1 << 18
 MAGIC = b"TESSTOK1"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 2_000_000
 
 
 def pack_chunk(ids: np.ndarray) -> list[bytes]:
@@ -51,53 +51,72 @@ def unpack_chunk(planes: list[bytes], n: int) -> np.ndarray:
 
 
 class _Words:
-    """Ids of the distinct words met so far.
+    """Ids of the distinct words met so far, found by sorted hashes.
 
     The tokenizer splits at white space before anything else, so a text's ids
     are those of its words in order, and each word needs to be encoded once.
+    Its added tokens are the exception: they may span words and depend on case,
+    so texts next to one are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.clear()
-
-    def clear(self) -> None:
-        self.place: dict[int, int] = {}
-        self.start, self.length = np.zeros(1 << 16, dtype=np.int64), np.zeros(1 << 16, dtype=np.int32)
-        self.ids, self.used = np.zeros(1 << 18, dtype=np.uint32), 0
-
-    def add(self, hashes: list[int], words: list[str]) -> None:
-        known = len(self.place)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        settings = json.loads(self.tokenizer.to_str())
+        self.added = [token["content"].encode().lower() for token in settings["added_tokens"]]
+        self.fold = '"Lowercase"' in json.dumps(settings["normalizer"])
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.start, self.length, self.uses = (np.zeros(0, dtype=t) for t in (np.int64, np.int32, np.int32))
+        self.ids = np.zeros(0, dtype=np.uint32)
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), dtype=np.int32, count=len(found))
-        total = int(lengths.sum())
-        while known + len(words) > len(self.start):
-            self.start, self.length = np.resize(self.start, 2 * len(self.start)), np.resize(self.length, 2 * len(self.length))
-        while self.used + total > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids))
-        self.length[known:known + len(words)] = lengths
-        self.start[known:known + len(words)] = self.used + np.cumsum(lengths) - lengths
-        self.ids[self.used:self.used + total] = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=total)
-        self.used += total
-        self.place.update(zip(hashes, range(known, known + len(words))))
+        return np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths.sum())), lengths
+
+    def _forget_rare(self) -> None:
+        """Keep the words that were used more often than the median one."""
+        kept = np.flatnonzero(self.uses > np.median(self.uses)) if len(self.uses) else np.zeros(0, dtype=np.int64)
+        length = self.length[kept].astype(np.int64)
+        begin = np.cumsum(length) - length
+        self.ids = self.ids[np.arange(int(length.sum())) + np.repeat(self.start[kept] - begin, length)]
+        self.hashes, self.start, self.length, self.uses = self.hashes[kept], begin, self.length[kept], self.uses[kept]
+
+    def add(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words by rising hash."""
+        ids, length = self._encoded(words)
+        start = len(self.ids) + np.cumsum(length, dtype=np.int64) - length
+        place = np.searchsorted(self.hashes, hashes)
+        self.start, self.length = np.insert(self.start, place, start), np.insert(self.length, place, length)
+        self.uses, self.hashes = np.insert(self.uses, place, 0), np.insert(self.hashes, place, hashes)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _known(self, hashes: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.hashes, hashes)
+        known = place < len(self.hashes)
+        known[known] = self.hashes[place[known]] == hashes[known]
+        return known
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the number of ids of each."""
-        words = split_words(texts)
         raw, _ = text_buffers(texts)
-        codes, distinct = pd.factorize(words.hash)
-        if len(self.place) + len(distinct) > CACHED_WORDS:
-            self.clear()
-        hashes = distinct.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.place]
-        if new:
+        lower = raw.tobytes().lower()
+        if any(token in lower for token in self.added):
+            ids, length = self._encoded([text or "" for text in texts.to_pylist()])
+            return np.insert(ids, np.cumsum(length), end_id), length.astype(np.int64) + 1
+        words = split_words(texts, fold=self.fold)
+        codes, distinct = pd.factorize(words.hash, sort=True)
+        if len(self.hashes) + len(distinct) > CACHED_WORDS:
+            self._forget_rare()
+        new = np.flatnonzero(~self._known(distinct))
+        if len(new):
             first = np.empty(len(distinct), dtype=np.int64)
             first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-            self.add([hashes[i] for i in new],
-                     [raw[words.start[j]:words.end[j]].tobytes().decode() for j in first[new].tolist()])
-        place = np.fromiter((self.place[h] for h in hashes), dtype=np.int64, count=len(hashes))[codes]
+            self.add(distinct[new], [raw[words.start[j]:words.end[j]].tobytes().decode() for j in first[new].tolist()])
+        place = np.searchsorted(self.hashes, distinct)
+        self.uses[place] += 1
+        place = place[codes]
         length = self.length[place].astype(np.int64)
         # Ids of a word go to one stretch of the output; documents leave room for their end.
         begin = np.cumsum(length) - length + words.row
@@ -150,17 +169,21 @@ def _packed(tokenizer_file: str, end_id: int, chunk_ids: int):
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                      end_id: int = 2, chunk_ids: int = CHUNK_IDS) -> None:
+                      end_id: int = 2, chunk_ids: int = CHUNK_IDS, sort: bool = True) -> None:
     """Encode whole texts and write their ids to ``.tok`` files below ``path``, in ascending id order.
 
+    Without ``sort``, texts stay in the order in which ``docs`` has them, such
+    as that of a shuffled mix, and each of its partitions becomes a file.
+
     Every text is followed by ``end_id``. Files are ranges of ids and sort by
     name as their documents do. NULL texts are empty, NULL ids come first, and
     rows with equal ids follow each other. An empty table writes no ids. Other
     columns are not looked at.
     """
-    parts = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-             .repartitionByRange(F.col("doc_id")).sortWithinPartitions("doc_id")
-             .mapInArrow(_packed(tokenizer_file, end_id, chunk_ids), "part binary"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    if sort:
+        texts = texts.repartitionByRange(F.col("doc_id")).sortWithinPartitions("doc_id")
+    parts = texts.mapInArrow(_packed(tokenizer_file, end_id, chunk_ids), "part binary")
     # The text writer adds nothing but the line feed after each part.
     parts.select(F.col("part").cast("string")).write.option("lineSep", "\n").text(path)
 

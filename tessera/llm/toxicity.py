@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.words import mix, slices, text_buffers
 from tessera.sources.tables import read_table
@@ -77,8 +78,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      names=["bucket", "clean", "toxic"])
 
 
-def _features(buckets: np.ndarray):
-    """Places in ``buckets`` of the n-grams that occur in each text."""
+def _features(buckets: np.ndarray, ratios: np.ndarray):
+    """Each text as a sparse vector: the ratios of those of ``buckets`` (rising) that its n-grams fall in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.full(1 << HASH_BITS, -1, dtype=np.int32)
         place[buckets] = np.arange(len(buckets))
@@ -86,10 +87,14 @@ def _features(buckets: np.ndarray):
             for first, last in slices(batch.column(0)):
                 row, bucket = distinct_ngrams(batch.column(0).slice(first, last - first))
                 used = place[bucket] >= 0
-                ends = np.concatenate([[0], np.cumsum(np.bincount(row[used], minlength=last - first))])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place[bucket[used]])),
-                     *[c.slice(first, last - first) for c in batch.columns[1:]]], names=["places", "label", "weight"])
+                ends = pa.array(np.concatenate([[0], np.cumsum(np.bincount(row[used], minlength=last - first))]), pa.int32())
+                places = place[bucket[used]]
+                vectors = pa.StructArray.from_arrays(
+                    [pa.array(np.zeros(last - first, np.int8)), pa.array(np.full(last - first, len(buckets), np.int32)),
+                     pa.ListArray.from_arrays(ends, pa.array(places)), pa.ListArray.from_arrays(ends, pa.array(ratios[places]))],
+                    names=["type", "size", "indices", "values"])
+                yield pa.RecordBatch.from_arrays([vectors, *[c.slice(first, last - first) for c in batch.columns[1:]]],
+                                                 names=["features", "label", "weight"])
     return run
 
 
@@ -127,12 +132,11 @@ def fit_toxicity(sample: DataFrame, features: int = FEATURES) -> ToxicityModel:
     ratio = F.log((F.col("toxic") + 1) / (sizes[1] + 2)) - F.log((F.col("clean") + 1) / (sizes[0] + 2))
     certain = F.abs("ratio") / F.sqrt(1 / (F.col("toxic") + 1) + 1 / (F.col("clean") + 1))
     best = (counts.withColumn("ratio", ratio).orderBy(certain.desc(), "bucket").limit(features)
-            .select("bucket", "ratio").toPandas())
+            .select("bucket", "ratio").toPandas().sort_values("bucket"))
     buckets, ratios = best["bucket"].to_numpy(), best["ratio"].to_numpy()
-    width = len(best)
-    scaled = F.udf(lambda places: SparseVector(width, sorted((int(p), float(ratios[p])) for p in places)), VectorUDT())
-    vectors = (sample.mapInArrow(_features(buckets), "places array<int>, label int, weight double")
-               .select(scaled("places").alias("features"), F.col("label").cast("double").alias("label"), "weight"))
+    schema = T.StructType([T.StructField("features", VectorUDT()), T.StructField("label", T.DoubleType()),
+                           T.StructField("weight", T.DoubleType())])
+    vectors = sample.select("text", F.col("label").cast("double"), "weight").mapInArrow(_features(buckets, ratios), schema)
     line = LogisticRegression(regParam=REGULARISATION, standardization=False, maxIter=50, weightCol="weight").fit(vectors)
     model = ToxicityModel(buckets, line.coefficients.toArray() * ratios, line.intercept)
     return _calibrated(model, probe) if probe.select("label").distinct().count() == 2 else model

@@ -27,6 +27,7 @@ _SHINGLE_FACTORS = np.array(
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _FOLDED = np.random.default_rng(20).integers(1, 1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT = _FOLDED.copy()
 _FOLDED[ord("A"):ord("Z") + 1] = _FOLDED[ord("a"):ord("z") + 1]
 
 
@@ -81,7 +82,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_
 
 
 class Words(NamedTuple):
-    """Words of a column slice in text order: row, byte range in the slice, case-folded hash."""
+    """Words of a column slice in text order: row, byte range in the slice, hash."""
 
     row: np.ndarray
     start: np.ndarray
@@ -89,8 +90,11 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
-def split_words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
-    """Words of all rows; ``between`` tells for each of the 256 byte values whether it separates words."""
+def split_words(texts: pa.Array, between: np.ndarray = _SPACE, fold: bool = True) -> Words:
+    """Words of all rows; ``between`` tells for each of the 256 byte values whether it separates words.
+
+    With ``fold``, words that differ only in the case of A to Z have equal hashes.
+    """
     raw, offs = text_buffers(texts)
     empty = np.empty(0, dtype=np.int64)
     if len(raw) == 0:
@@ -107,7 +111,7 @@ def split_words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     row = np.searchsorted(offs, start, side="right") - 1
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_FOLDED[raw] * _powers(_BASE, len(raw)), out=sums[1:])
+    np.cumsum((_FOLDED if fold else _EXACT)[raw] * _powers(_BASE, len(raw)), out=sums[1:])
     return Words(row, start, end, mix((sums[end] - sums[start]) * _powers(_BASE_INVERSE, len(raw))[start]))
 
 

@@ -59,6 +59,20 @@ def test_chunks_come_back(n):
     assert (token_files.unpack_chunk(token_files.pack_chunk(ids), n) == ids).all()
 
 
+def test_words_are_remembered_rightly(monkeypatch):
+    """Special tokens depend on case; a full store forgets words, but never confuses them."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 50)
+    plain, store = Tokenizer.from_file(file), token_files._Words(file)
+    rare = [" ".join(f"w{i * 40 + k} the" for k in range(40)) for i in range(6)]
+    for text in ["<|ENDOFTEXT|>", "<|endoftext|> x", "a<|endoftext|>b C", "<|ENDOFTEXT|> x", "Hello hello HELLO", None, *rare, *rare]:
+        ids, counts = store.encode(pa.array([text, "the end"], pa.string()), 2)
+        wanted = [plain.encode(t or "", add_special_tokens=False).ids + [2] for t in (text, "the end")]
+        assert ids.tolist() == sum(wanted, []) and counts.tolist() == list(map(len, wanted))
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -95,3 +109,10 @@ def test_archives_come_back(spark):
         assert row["payload"] == (data if again is None else None)
     revisits = warc.read_warc(spark, path, payload=False).filter("record_type = 'revisit'")
     assert revisits.count() == 3 and revisits.filter("payload is not null").count() == 0
+
+
+def test_unsorted_files_keep_the_order_of_a_mix(spark):
+    file, path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), run_dir(spark, "test_tokens")
+    docs = spark.createDataFrame([(i, f"text {i}") for i in (5, 3, 9, 3)], "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(docs, path, file, sort=False)
+    assert [r["doc_id"] for r in token_files.token_file_summary(spark, path).orderBy("start").collect()] == [5, 3, 9, 3]
