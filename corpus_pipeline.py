@@ -39,15 +39,17 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The weighted mix of sources; a document appears as often as it is drawn, at most twice."""
-    sized = docs.withColumn("size", mixing.word_count("text"))
-    targets = mixing.weighted_targets(sized).select("source", "target").checkpoint()
-    return mixing.mixed_rows(mixing.mix_sources(sized, targets)).drop("size")
+    words = mixing.word_count("text")
+    targets = mixing.weighted_targets(docs.select("source", words.alias("size"))).select("source", "target").checkpoint()
+    sized = docs.withColumn("_words", words)
+    return mixing.mixed_rows(mixing.mix_sources(sized, targets, size_col="_words")).drop("_words")
 
 
 def encode_to_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place, number and checksum of every document's token ids in the files written."""
+    """Place, number and checksum of every document's token ids in the files written, which keep the order of the mix."""
     path = run_dir(spark, "token_files")
-    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                                  sort=False)
     return token_files.token_file_summary(spark, path)
 
 
