@@ -97,7 +97,7 @@ def build_manifest(rows: DataFrame, columns: list[str], group_col: str, id_col:
                          F.struct(F.lit(0), *keep).alias("_kept"))
 
     def over_all(subroots: DataFrame) -> DataFrame:
-        nodes = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("_group"), F.col("level").alias("_level"), "digest")
+        nodes = subroots.select(F.lit("").alias("tree"), F.col("tree").alias("_group"), F.col("level").alias("_level"), "digest").checkpoint()
         found = _with_paths(_numbered(nodes, ["_group"]), lambda last: last.select(
             "tree", "level", F.expr(NO_PATH).alias("path"), F.lit("").alias("subroot"), F.col("digest").alias("root")))
         return found.select(F.col("_group").alias("tree"), F.col("_level").alias("level"), "path",
