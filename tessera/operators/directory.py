@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def under_base(dn: Column, base: str) -> Column:
     return (norm == F.lit(b)) | norm.endswith(F.lit("," + b))
 
 
+def organisation(dn: Column) -> Column:
+    """The ``dc=`` parts at the end of a normalised DN, such as ``dc=example,dc=test``; '' if it doesn't end in one."""
+    return F.regexp_extract(dn, r"(?:\A|,)(dc=[^,]*+(?:,dc=[^,]*+)*+)\z", 1)
+
+
 def search(entries: DataFrame, base: str, attr: str | None = None, value: str | None = None) -> DataFrame:
     """Entries under ``base``; with ``attr``, only those carrying it (equal to ``value`` ignoring case)."""
     found = entries.where(under_base(F.col("dn"), base))
@@ -58,34 +64,49 @@ def first_per_dn(entries: DataFrame, order: list[str], priority: Column | None =
                    .select(F.col("_ndn").alias("dn"), "_w.file_id", "_w.entry_no", "_w.attrs", "copies"))
 
 
+def _published(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest finished merge under ``root``, if there is any."""
+    try:
+        merges = spark.read.schema("number long, folder string").parquet(f"{root}/merges")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return merges.agg(F.max_by("folder", "number")).first()[0]
+
+
 def merge_into(spark: SparkSession, root: str, files: DataFrame, parse) -> DataFrame:
     """Merge LDIF files into the directory table kept under ``root``; returns the new table.
 
-    ``root/loaded`` lists the file paths already merged, so loading the same
-    files again adds nothing. Entries already in the table are never
-    replaced: existing DNs keep their entry and only new files' copies are
-    added. Each merge writes a new version (``root/version=N``).
+    Files whose path was merged before are left out, so loading them again
+    changes nothing. Entries already in the table are never replaced: existing
+    DNs keep their entry and only new files' copies are added.
+
+    A merge writes the table and the paths in it to a folder of its own, then
+    adds one row that names the folder to ``root/merges``. Until that row is
+    there, readers see the table of the merge before, and a merge that stopped
+    half-way is done again from the start. Merges must not run side by side.
     """
-    try:
-        loaded = spark.read.parquet(f"{root}/loaded")
-        current = spark.read.parquet(f"{root}/entries")
-        version = current.agg(F.max("version")).first()[0]
-        current = current.where(F.col("version") == version).drop("version")
-    except AnalysisException:
-        loaded, current, version = None, None, 0
-    new_files = files if loaded is None else files.join(loaded.select("path"), "path", "left_anti")
-    parsed = parse(new_files).withColumn("copies", F.lit(1).cast("bigint"))
-    incoming = parsed.select("dn", "file_id", "entry_no", "attrs", "copies", F.lit(1).alias("_prio"), "path")
-    if current is not None:
-        existing = current.select("dn", "file_id", "entry_no", "attrs", "copies", F.lit(0).alias("_prio"),
-                                  F.lit("").alias("path"))
-        incoming = existing.unionByName(incoming)
-    merged = first_per_dn(incoming, ["path", "entry_no"], F.col("_prio"))
-    nxt = version + 1
-    merged.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(f"{root}/entries")
-    new_files.select("path").withColumn("version", F.lit(nxt)).write.mode("append").partitionBy(
-        "version").parquet(f"{root}/loaded")
-    return spark.read.parquet(f"{root}/entries").where(F.col("version") == nxt).drop("version")
+    before = _published(spark, root)
+    new_files = files
+    if before is not None:
+        current, loaded = spark.read.parquet(f"{root}/{before}/entries"), spark.read.parquet(f"{root}/{before}/files")
+        new_files = files.join(loaded, files["path"].eqNullSafe(loaded["path"]), "left_anti")
+        if new_files.isEmpty():
+            return current
+    incoming = parse(new_files).select("dn", "file_id", "entry_no", "attrs", F.lit(1).cast("bigint").alias("copies"),
+                                       F.lit(1).alias("_prio"), "path")
+    paths = new_files.select("path").distinct()
+    if before is not None:
+        incoming = current.withColumns({"_prio": F.lit(0), "path": F.lit("")}).unionByName(incoming)
+        paths = loaded.union(paths)
+    folder = f"merge-{uuid.uuid4().hex}"
+    first_per_dn(incoming, ["path", "entry_no"], F.col("_prio")).write.parquet(f"{root}/{folder}/entries")
+    paths.write.parquet(f"{root}/{folder}/files")
+    number = 1 if before is None else spark.read.parquet(f"{root}/merges").agg(F.max("number")).first()[0] + 1
+    (spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(folder).alias("folder"))
+     .coalesce(1).write.mode("append").parquet(f"{root}/merges"))
+    return spark.read.parquet(f"{root}/{folder}/entries")
 
 
 def entry_changes(entries: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import directory as ops
-from tessera.sources.ldif import parse_entries
+from tessera.sources.ldif import parse_entries, read_ldif_entries, render_entry
+from tessera.sources.stored_files import write_joined
 from tessera.sources.tables import read_table, run_dir
 
 SEARCH_BASE = "dc=example,dc=test"
@@ -35,6 +36,23 @@ def directory_merge_entries(spark: SparkSession, data_dir: str, root: str | None
                           lambda f: parse_entries(f, keep=("file_id", "path")))
 
 
+def directory_export_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged directory as one LDIF file per organisation, ordered by DN; returns the entries read back.
+
+    The files suit another directory server's import. Exporting again to
+    ``out_dir`` replaces them.
+    """
+    out = out_dir or run_dir(spark, "directory_export")
+    merged = directory_merge_entries(spark, data_dir)
+    organisation = ops.organisation(F.col("dn"))
+    # Names that storage may refuse are percent-encoded, very long ones hashed; no two organisations share one.
+    encoded = F.when(organisation.rlike(r"\A[a-z0-9=,. _-]+\z"), organisation).otherwise(F.url_encode(organisation))
+    name = (F.when(organisation == "", "others").when(F.length(encoded) > 200, F.sha2(organisation, 256)).otherwise(encoded))
+    write_joined(merged.select("dn", F.concat(name, F.lit(".ldif")).alias("name"),
+                               render_entry(F.col("dn"), F.col("attrs")).alias("content")), out, ["dn"])
+    return read_ldif_entries(spark, out).select(organisation.alias("organisation"), "entry_no", "dn", "attrs")
+
+
 def directory_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries at or below dc=example,dc=test (case and separator spaces ignored), with their uid."""
     found = ops.search(entries(spark, data_dir), SEARCH_BASE)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import base64
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from tessera.operators import directory as ops
 from tessera.plans import directory as plans
-from tessera.sources.ldif import parse_entries
+from tessera.sources.ldif import parse_entries, read_ldif_entries, render_entry
 
 # Made-up directory entries for the test.
 F9 = """dn: uid=user1,dc=example,dc=org
@@ -130,3 +133,68 @@ def test_binary_values_stay_base64_and_spaced_base_is_found(spark):
     entries = parse_entries(spark.createDataFrame([(1, content)], "file_id long, content string"))
     row = ops.search(entries, "dc=x, dc=y").first()
     assert row["attrs"]["jpegphoto"] == ["/9j/4A=="] and row["attrs"]["cn"] == ["\u00e9"]
+
+
+def _merge(spark, root, rows, parse=lambda files: parse_entries(files, keep=("file_id", "path"))):
+    files = spark.createDataFrame(rows, "file_id long, path string, content string")
+    return {r.dn: (r.file_id, r.copies) for r in ops.merge_into(spark, root, files, parse).collect()}
+
+
+def test_merge_that_stopped_is_done_again(spark, tmp_path):
+    root = str(tmp_path / "directory")
+    a, b = (1, "a.ldif", "dn: uid=a\n\ndn: uid=b\n"), (2, "b.ldif", "dn: UID=b\n\ndn: uid=c\n")
+    assert _merge(spark, root, [a]) == {"uid=a": (1, 1), "uid=b": (1, 1)}
+    # A merge that wrote its tables but never got to publish them.
+    (tmp_path / "directory" / "merge-stopped").mkdir()
+    spark.createDataFrame([("b.ldif",)], "path string").write.parquet(f"{root}/merge-stopped/files")
+    # A merge whose parser fails half-way.
+    with pytest.raises(Exception, match="made-up failure"):
+        _merge(spark, root, [a, b], lambda files: parse_entries(files, keep=("file_id", "path")).withColumn(
+            "dn", F.raise_error(F.lit("made-up failure")).cast("string")))
+    expected = {"uid=a": (1, 1), "uid=b": (1, 2), "uid=c": (2, 1)}
+    assert _merge(spark, root, [a, b]) == expected
+    merges = spark.read.parquet(f"{root}/merges").count()
+    assert _merge(spark, root, [b, a]) == expected and spark.read.parquet(f"{root}/merges").count() == merges
+
+
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, newline):
+    blanks = ["\n\n", "\n\n\n", "\n\n\n\n", "\n\n# a note\n\n"]
+    text = "version: 1\n\n" + "".join(f"dn: uid=u{k},dc=x\nuid: u{k}\ncn: {'n' * (k % 13)}\n  m{blanks[k * k % 7 % 4]}" for k in range(400))
+    (tmp_path / "large.ldif").write_bytes(text.replace("\n", newline).encode())
+    (tmp_path / "empty.ldif").write_text("")
+    expected = [(k + 1, dn, attrs) for k, (dn, attrs) in enumerate(_py_parse(text))]
+    for piece_bytes in (97, 1 << 20):
+        found = read_ldif_entries(spark, str(tmp_path), piece_bytes)
+        assert sorted((r.entry_no, r.dn, r.attrs) for r in found.collect()) == expected
+
+
+def test_export_holds_every_entry_once(spark, sf, tmp_path):
+    merged = {r.dn: r.attrs for r in plans.directory_merge_entries(spark, sf).collect()}
+    for _ in range(2):
+        rows = plans.directory_export_job(spark, sf, str(tmp_path)).collect()
+        assert len(rows) == len(merged) and {r.dn: r.attrs for r in rows} == merged
+        by_organisation = {}
+        for r in sorted(rows, key=lambda r: r.entry_no):
+            by_organisation.setdefault(r.organisation, []).append(r)
+        assert len(list(tmp_path.iterdir())) == len(by_organisation)
+        for name, entries in by_organisation.items():
+            assert [r.entry_no for r in entries] == list(range(1, len(entries) + 1))
+            assert [r.dn for r in entries] == sorted(r.dn for r in entries)
+            assert all(r.dn == name or r.dn.endswith("," + name) or not name for r in entries)
+
+
+def test_values_survive_rendering(spark):
+    # Made-up values that LDIF does not allow as plain text, and some that it does.
+    attrs = {"cn": ["Zo\u00eb", "", "a: b", ":a", "<a", "two\nlines", "b\r", "x" * 5000], "a;b": ["#", "::"]}
+    entry = spark.createDataFrame([("uid=\u00e9,dc=x", attrs)], "dn string, attrs map<string,array<string>>")
+    text = entry.select(render_entry(F.col("dn"), F.col("attrs")).alias("content"), F.lit(1).alias("file_id"))
+    assert text.first().content.isascii()
+    back = parse_entries(text).first()
+    assert (back.dn, back.attrs) == ("uid=\u00e9,dc=x", attrs)
+
+
+def test_organisation_is_the_last_run_of_dc_parts(spark):
+    names = {"uid=a,dc=b,ou=c,dc=d,dc=e": "dc=d,dc=e", "dc=x": "dc=x", "uid=a,ou=dc=b": "", "": "", "adc=b": "", "dc=a,ou=b": ""}
+    found = spark.createDataFrame([(n,) for n in names], "dn string").select("dn", ops.organisation(F.col("dn")))
+    assert dict(map(tuple, found.collect())) == names
