@@ -7,7 +7,7 @@ import os
 import numpy as np
 
 from tessera.llm.decontamination import with_benchmark_matches
-from tessera.llm.licenses import with_license_notices
+from tessera.llm.licenses import HEADERS, with_license_notices
 from tessera.llm.perplexity import judged_documents, kneser_ney, with_quality
 from tessera.llm.toxicity import fit_toxicity, scored_documents, training_texts, with_toxicity
 from tessera.sources.tables import read_table
@@ -70,6 +70,40 @@ def test_several_license_notices_in_one_line(spark):
         ("MIT", 0), ("CC-BY-4.0", len(first)), ("Apache-2.0", text.index("Licensed under the Apache"))]
 
 
+def test_words_that_tell_licenses_apart_decide(spark):
+    program = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
+               "Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your "
+               "option) any later version.")
+    conditions = HEADERS["BSD-2-Clause"][0].replace("[", "").replace("]", "")
+    expected = {
+        "Released under the ISC License.": ["ISC"],
+        "Released under the Proprietary License.": ["unknown"],
+        "Released under the BSD 2-Clause License.": ["BSD-2-Clause"],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY-SA 3.0.": ["CC-BY-SA-3.0"],
+        "Licensed under CC BY-SA 2.5.": ["unknown"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "Licensed under the Apache License, Version 1.1.": ["unknown"],
+        program: ["GPL-3.0"],
+        program.replace("version 3", "version 2"): ["GPL-2.0"],
+        "The code, by J. Doe, is distributed under the terms of the MIT License, its data under others.": ["MIT"],
+        conditions: ["BSD-2-Clause"],
+        conditions + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.": ["BSD-3-Clause"],
+        "Released under the MIT License and licensed under CC BY 4.0.": ["MIT", "CC-BY-4.0"],
+        "She was licensed under state law. The report was released under the new rules of 2.0.": [],
+    }
+    docs = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert {r.text: [n.license for n in r.notices] for r in with_license_notices(docs).collect()} == expected
+
+
+def test_licenses_of_the_callers_own(spark):
+    templates = {"House-1": ["Covered by the [House Terms 1]."], "House-2": ["Covered by the [House Terms 2]."]}
+    docs = spark.createDataFrame([("x. Covered by the House Terms 2.",), ("Covered by the House Terms 3",)], "text string")
+    found = with_license_notices(docs, templates=templates).collect()
+    assert [[(n.license, n.missing) for n in r.notices] for r in found] == [[("House-2", [])], [("unknown", ["1"])]]
+
+
 def test_model_probabilities_sum_to_one():
     counts = np.random.default_rng(0).poisson(0.05, (32,) * 4) * np.random.default_rng(1).integers(1, 9, (32,) * 4)
     assert np.allclose(np.exp(kneser_ney(counts)).sum(axis=-1), 1)
