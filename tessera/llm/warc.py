@@ -180,12 +180,24 @@ def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
 
+def measured(records: DataFrame) -> DataFrame:
+    """Size and digest of every payload as it lies in the archive, and whether the header's digest agrees (``intact``).
+
+    Records without a payload, such as revisits, keep what their headers say;
+    their ``intact`` is NULL.
+    """
+    digest = base32_sha1(F.col("payload"))
+    return records.withColumns({
+        "payload_bytes": F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes"),
+        "payload_digest": F.coalesce(digest, "payload_digest"),
+        "intact": digest == F.col("payload_digest")})
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to WARC archives and list what the archives hold of each."""
+    """Write all pages to WARC archives and list what the archives hold of each, measured on the payloads."""
     path = run_dir(spark, "warc")
     write_warc(read_table(spark, data_dir, "pages"), path)
     number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
-    return read_warc(spark, path, payload=False).select(
+    return measured(read_warc(spark, path)).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        number("refers_to").alias("refers_to"), "target_uri")
-
+        number("refers_to").alias("refers_to"), "target_uri", "intact")

@@ -111,6 +111,21 @@ def test_archives_come_back(spark):
     assert revisits.count() == 3 and revisits.filter("payload is not null").count() == 0
 
 
+def test_damaged_payloads_are_noticed(spark):
+    path, damaged = run_dir(spark, "test_warc"), run_dir(spark, "test_warc")
+    pages = [(1, "a", "whole page"), (2, "b", "other page"), (3, "c", "whole page"), (4, "d", None)]
+    warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    # One letter of a payload is changed on purpose.
+    spark.read.text(path, wholetext=True).selectExpr("replace(value, 'other', 'othes')").write.option("lineSep", "\r\n").text(damaged)
+    for folder, second in ((path, "other page"), (damaged, "othes page")):
+        rows = {r["record_id"]: r for r in warc.measured(warc.read_warc(spark, folder)).collect()}
+        assert [rows[f"<urn:page:{k}>"]["intact"] for k in (1, 2, 3, 4)] == [True, folder == path, None, True]
+        for k, text in ((1, "whole page"), (2, second), (3, "whole page"), (4, "")):
+            row = rows[f"<urn:page:{k}>"]
+            digest = base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+            assert (row["payload_bytes"], row["payload_digest"]) == (len(text), digest)
+
+
 def test_unsorted_files_keep_the_order_of_a_mix(spark):
     file, path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), run_dir(spark, "test_tokens")
     docs = spark.createDataFrame([(i, f"text {i}") for i in (5, 3, 9, 3)], "doc_id long, text string").coalesce(1)
