@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 from collections.abc import Iterator
 
@@ -28,8 +29,8 @@ def base32_sha1(data: Column) -> Column:
 
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-               revisit_bytes: int = 0) -> None:
-    """Write one WARC/1.1 record per page below ``path``.
+               revisit_bytes: int = 0, compression: str = "gzip") -> None:
+    """Write one WARC/1.1 record per page below ``path``, in files compressed by ``compression`` ("gzip" or "none").
 
     The payload is the page's text in UTF-8 after a short HTTP header; NULL is
     empty. Of pages with equal payloads of at least ``revisit_bytes`` bytes the
@@ -67,7 +68,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")))
     # A record ends in two line breaks, which is what the writer puts between rows.
     (record.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), F.col("block")))
-     .write.option("lineSep", "\r\n\r\n").text(path))
+     .write.option("lineSep", "\r\n\r\n").option("compression", compression).text(path))
 
 
 class _Files(InputPartition):
@@ -126,7 +127,8 @@ class WarcReader(DataSourceReader):
         batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
         rows, held = [], 0
         for path in partition.paths:
-            with io.BufferedReader(store.open_input_file(path), 1 << 18) as stream:
+            stored = store.open_input_file(path)
+            with stored, io.BufferedReader(gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored, 1 << 18) as stream:
                 for row in self._records(stream):
                     rows.append(row)
                     held += 200 + len(row[-1] or b"")
@@ -170,7 +172,7 @@ class WarcDataSource(DataSource):
 
 
 def read_warc(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """Records of the uncompressed WARC files below ``path``, with payloads only if asked for.
+    """Records of the WARC files below ``path``, with payloads only if asked for; ``*.gz`` files are unpacked.
 
     Turns on filter push-down for Python data sources in this session.
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also of revisits.
