@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions import pixels as px
 from tessera.operators import images as ops
@@ -91,6 +92,14 @@ def test_colour_conversions(spark):
     assert np.allclose(np.frombuffer(t.tensor, np.float32), 0.0) and t.channels == 3
 
 
+def test_no_task_makes_many_tensors(spark):
+    pic = np.zeros((2, 2, 3), np.uint8)
+    photos = spark.createDataFrame([_photo(i, pic) for i in range(60)], IMAGE).coalesce(1)
+    made = ops.to_tensor(photos).select("image_id", F.octet_length("tensor").alias("size"), F.spark_partition_id().alias("task"))
+    assert made.count() == 60
+    assert made.groupBy("task").agg(F.sum("size").alias("size")).agg(F.max("size")).first()[0] < 100e6
+
+
 def test_visible_pixels_and_overlay(spark):
     h = w = 4
     m1 = np.zeros((h, w), bool)
