@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
+from collections import Counter
 
 import numpy as np
 
@@ -116,3 +119,34 @@ def test_quality_keeps_trusted_texts_and_drops_noise(spark, sf):
     docs = spark.createDataFrame([(1, None, "en"), (2, "", None), (None, "abc", "xx")], "doc_id long, text string, lang string")
     odd = with_quality(docs, spark.createDataFrame([], "doc_id long"))
     assert [r["kept"] for r in odd.collect()] == [True] * 3
+
+
+def test_words_are_judged_by_the_words_before_them(spark):
+    order = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu") for b in ("r", "s", "t", "v", "p")]
+    trusted = {i: " ".join((order * 3)[i:i + 20 + i % 7]) for i in range(30)}
+    shuffled = random.Random(5).sample(order, len(order))
+    texts = trusted | {100: " ".join(order), 101: " ".join(shuffled), 102: " \n"}
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in texts.items()], "doc_id long, text string, lang string")
+    judged = {r.doc_id: r for r in with_quality(docs, spark.createDataFrame([(i,) for i in trusted], "doc_id long")).collect()}
+
+    pairs = {i: Counter(zip(["", *t.split()], [*t.split(), ""])) for i, t in texts.items() if t.split()}
+    count = sum((pairs[i] for i in trusted), Counter())
+    times, followers, leaders = Counter(), Counter(v for v, _ in count), Counter(w for _, w in count)
+    for (v, _), n in count.items():
+        times[v] += n
+    for i, own in pairs.items():
+        total = 0.0
+        for (v, w), n in own.items():
+            others = count[v, w] - (n if i in trusted else 0)
+            share = (leaders[w] + 1) / (len(count) + len(order) + 2)
+            total += n * math.log(max(others - 0.75, 0) / times[v] + 0.75 * followers[v] / times[v] * share)
+        assert math.isclose(judged[i].perplexity, math.exp(-total / sum(own.values())), rel_tol=1e-5)
+    assert judged[100].kept and not judged[101].kept and judged[102].kept and judged[102].perplexity is None
+
+
+def test_unknown_words_are_spelled(spark):
+    prose = [f"the {a} and the {b} were there" for a in ("cat", "dog", "hen") for b in ("cow", "pig", "fox")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate([*prose, "the hog and the cog were there", "the xqz and the zzq were there"])],
+                                 "doc_id long, text string, lang string")
+    judged = {r.doc_id: r.perplexity for r in with_quality(docs, spark.range(len(prose)).toDF("doc_id")).collect()}
+    assert judged[len(prose)] < judged[len(prose) + 1]
