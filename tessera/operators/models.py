@@ -29,6 +29,8 @@ from tessera.operators.features import fold_column
 SEED = 1701
 # A training set of n rows gets the square root of n over this many partitions.
 ROOT_ROWS_PER_PARTITION = 20
+# Beyond this number of partitions, only as many as keep each below so many rows.
+ENOUGH_PARTITIONS, ROWS_PER_PARTITION = 24, 250_000
 MODELS = ("logistic_regression", "naive_bayes", "decision_tree", "random_forest")
 DEFAULT_BATTERY = ("logistic_regression", "decision_tree", "random_forest")
 
@@ -117,13 +119,19 @@ def as_training(df: DataFrame, features: str = "features", key: str = "objID", f
                      fold_column(df, key, folds, seed).alias("fold"))
 
 
+def partitions_for(rows: int) -> int:
+    """Number of partitions for a training set: every pass of a fit sends a result from each to the driver."""
+    by_root = math.ceil((rows + 1) ** 0.5 / ROOT_ROWS_PER_PARTITION)
+    return min(by_root, max(ENOUGH_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION)))
+
+
 def spread(df: DataFrame, key: str = "objID") -> DataFrame:
     """``df`` dealt by ``key`` over partitions whose number follows from its rows, and ordered in each.
 
     Iterative fits run one task per partition per pass, and sampling ones draw
     by partition: this way fits neither idle nor depend on the cluster.
     """
-    return df.repartition(math.ceil((df.count() + 1) ** 0.5 / ROOT_ROWS_PER_PARTITION), key).sortWithinPartitions(key)
+    return df.repartition(partitions_for(df.count()), key).sortWithinPartitions(key)
 
 
 @dataclass

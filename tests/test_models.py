@@ -120,3 +120,8 @@ def test_supplied_classifiers_replace_their_reports(spark, sf, tmp_path):
         assert {r.prediction for r in got} == {0.0, 1.0}
     assert os.listdir(tmp_path / "reports" / "standard_scaler") == ["svm.csv"] and len(os.listdir(tmp_path / "models")) == 2
     assert json.loads((tmp_path / "chosen" / "svm.json").read_text())["params"] == {"regParam": 0.1}
+
+
+def test_partitions_grow_no_faster_than_needed():
+    assert [models.partitions_for(n) for n in (0, 1_000, 36_000, 230_000)] == [1, 2, 10, 24]
+    assert models.partitions_for(3_600_000) == 24 and models.partitions_for(21_600_000) == 87
