@@ -7,13 +7,12 @@ Spark CSV write produces); empty parts and ``_SUCCESS`` markers are ignored.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.stored_files import remove_staging, store_file
+from tessera.sources.stored_files import new_staging, remove_staging, store_file
 
 REPORT_HEADER = ["ROC", "Precision", "Kappa", "Recall", "F-Score"]
 METRICS = ["roc", "accuracy", "kappa", "recall", "f1"]
@@ -21,11 +20,10 @@ METRICS = ["roc", "accuracy", "kappa", "recall", "f1"]
 
 def write_texts(texts: dict[str, str], root: str) -> list[str]:
     """Write a few small texts as files of the given names below ``root``, replacing earlier ones; return their paths."""
-    staging = f"_staging-{uuid.uuid4().hex}"
+    staging = new_staging(root)
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(lambda name: store_file(root, staging, name, [texts[name].encode()]), texts))
-    if texts:
-        remove_staging(root, staging)
+    remove_staging(root, staging)
     return [f"{root.rstrip('/')}/{name}" for name in texts]
 
 
