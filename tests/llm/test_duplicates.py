@@ -6,6 +6,7 @@ import random
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.exact_duplicates import (EXACT_DUPLICATE_DOCUMENTS_SQL, exact_duplicate_documents,
@@ -193,3 +194,18 @@ def test_near_lines_equal_brute_force(spark, similarity):
     docs = spark.createDataFrame([(i, " ".join(line), "x", None) for i, line in enumerate(lines)], DOCS)
     found = {r["doc_id"]: r["dropped"] for r in repeated_lines(docs, similarity=similarity).collect()}
     assert found == {i: [] if group[i] == i else [0] for i in group}
+
+
+def test_word_runs_of_a_single_line_are_no_buckets(spark, monkeypatch):
+    """Lines of random letters share no word pairs, however many there are."""
+    word = "translate(substr(sha2(concat_ws(' ', id, k), 256), 1, 8), '0123456789', 'ghijklmnop')"
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.expr(f"array_join(transform(sequence(1, 40), k -> {word}), ' ')").alias("text"))
+    members = []
+
+    def counted(rows):
+        members.append(rows.count())
+        return shared_buckets(rows)
+
+    monkeypatch.setattr("tessera.llm.fuzzy_lines.shared_buckets", counted)
+    assert repeated_lines(docs).filter("size(dropped) > 0").isEmpty()
+    assert members[0] < 6_000
