@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import metrics
 from tessera.operators.features import fold_column
+from tessera.operators.tree_depths import LEAF, depth_of, nested_points, scores_at_depths
 
 SEED = 1701
 # A training set of n rows gets the square root of n over this many partitions.
@@ -59,7 +60,8 @@ def spec(model: str, seed: int = SEED) -> Spec:
         grid = ParamGridBuilder().addGrid(est.maxDepth, [5, 10, 15]).build()
         return Spec(est, grid, [("max_depth", est.maxDepth, "int")])
     if model == "random_forest":
-        est = RandomForestClassifier(seed=seed)
+        # Rows keep the nodes they have come to, instead of going through all trees again for every level.
+        est = RandomForestClassifier(seed=seed, cacheNodeIds=True, checkpointInterval=-1)
         grid = (ParamGridBuilder().addGrid(est.maxDepth, [5, 10])
                 .addGrid(est.numTrees, [5, 10, 15]).build())
         return Spec(est, grid, [("max_depth", est.maxDepth, "int"), ("num_trees", est.numTrees, "int")])
@@ -77,7 +79,8 @@ def cross_validated_auc(estimator: Estimator, grid: list[dict], train: DataFrame
 
     A fold whose held-out rows or remaining rows are all of one class is left
     out; without any other fold the mean is None. All grid points of a fold are
-    fitted side by side and evaluated in one job.
+    fitted side by side and evaluated in one job. Trees and forests that differ
+    in depth only are fitted once, at the largest depth.
     """
     unknown = {p.name for point in grid for p in point if not estimator.hasParam(p.name)}
     if unknown:
@@ -87,15 +90,24 @@ def cross_validated_auc(estimator: Estimator, grid: list[dict], train: DataFrame
     n = train.agg(*classes).first()
     total = [sum(n[f"n{k}_{label}"] for k in range(folds)) for label in (0, 1)]
 
+    nested = nested_points(estimator, grid)
+    deepest = [grid[points[0]] | ({estimator.leafCol: LEAF} if len(points) > 1 else {}) for points in nested]
+
     def of_fold(k: int) -> list[float]:
         rest, held = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
-        fits = estimator.fitMultiple(rest, grid)
+        fits = estimator.fitMultiple(rest, deepest)
+
+        def fit_and_score(_) -> DataFrame:
+            i, model = next(fits)
+            rows, (first, *others) = model.transform(held), nested[i]
+            scores = [F.struct(F.lit(first).alias("point"), class_one_score(rows).alias("score"))]
+            if others:
+                rows = rows.withColumn("_at", scores_at_depths(model, rows, [depth_of(estimator, grid[j]) for j in others]))
+                scores += [F.struct(F.lit(j).alias("point"), F.col("_at")[at].alias("score")) for at, j in enumerate(others)]
+            return rows.select("label", F.inline(F.array(*scores)))
+
         with ThreadPool(parallelism) as pool:
-            fitted = pool.map(lambda _: next(fits), grid)
-        scored = []
-        for i, model in fitted:
-            rows = model.transform(held)
-            scored.append(rows.select(F.lit(i).alias("point"), "label", class_one_score(rows).alias("score")))
+            scored = pool.map(fit_and_score, nested)
         scores = reduce(DataFrame.unionAll, scored).cache()
         aucs = metrics.roc_auc(scores, ["point"]).collect()
         scores.unpersist()

@@ -6,7 +6,7 @@ import json
 import os
 
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC
+from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -89,6 +89,21 @@ def test_supplied_classifier_and_one_class_folds(spark):
         models.cross_validated_auc(lr, [{DecisionTreeClassifier().maxDepth: 3}], train)
 
 
+def test_depths_are_scored_from_one_fit(spark, monkeypatch):
+    rows = spark.range(1500).select(
+        "id", (F.col("id") % 3).cast("int").alias("fold"),
+        ((F.xxhash64("id") % 7 + F.col("id") % 11) > 4).cast("double").alias("label"),
+        array_to_vector(F.array(*[(F.xxhash64("id") % k).cast("double") for k in (5, 7, 90)], (F.col("id") % 11).cast("double"))).alias("features"))
+    for est, more in ((DecisionTreeClassifier(seed=3), {}), (RandomForestClassifier(seed=3), {"numTrees": 4})):
+        grid = [{est.maxDepth: depth} | {est.getParam(name): v for name, v in more.items()} for depth in (2, 6, 4)]
+        alone = [models.cross_validated_auc(est, [point], rows)[0] for point in grid]
+        fits = []
+        fit = type(est).fitMultiple
+        monkeypatch.setattr(type(est), "fitMultiple", lambda self, df, points: fits.append(len(points)) or fit(self, df, points))
+        assert models.cross_validated_auc(est, grid, rows) == pytest.approx(alone, abs=1e-12)
+        assert fits == [1, 1, 1] and len(set(alone)) == 3
+
+
 def test_unexpected_classes_are_named(spark):
     types = spark.createDataFrame([("galaxy",), ("star",)], "type string")
     assert [r[0] for r in types.select(encode_label("type", "galaxy", "star")).collect()] == [0.0, 1.0]
