@@ -12,7 +12,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.exact_duplicates import (EXACT_DUPLICATE_DOCUMENTS_SQL, exact_duplicate_documents,
                                           exact_duplicate_groups)
 from tessera.llm.fuzzy_lines import drop_repeated_lines, repeated_lines
-from tessera.llm.near_duplicates import near_duplicate_groups
+from tessera.llm.near_duplicates import near_duplicate_groups, pairs_by_rare_shingles
 from tessera.llm.stars import link_by_stars, shared_buckets
 from tests.oracle import assert_matches
 
@@ -109,6 +109,23 @@ def test_links_far_from_every_hub_are_found(spark):
     assert [tuple(r) for r in links.collect()] == [(8, 9)]
 
 
+def test_copies_that_differ_in_their_own_ways_meet_few_others(spark):
+    # Invented sets: 100 nearly equal to a common source, and 200 that lack 20 of its 150 values and share the new ones with one other.
+    rng = random.Random(3)
+    source = range(150)
+    sets = {i: {*rng.sample(source, 148), 1000 + i} for i in range(100)}
+    sets |= {i: {*rng.sample(source, 130), *range(5000 + i // 2 * 20, 5020 + i // 2 * 20)} for i in range(100, 300)}
+    sets |= {300: {*source, 9000}, 301: {*source, 9001, 9002}, 302: set(range(20_000, 20_100)), 303: set(range(20_000, 20_117))}
+    component = {i: 0 if i < 100 else i for i in sets}
+    rows = [(i, sorted(s), component[i]) for i, s in sets.items()]
+    pairs = pairs_by_rare_shingles(spark.createDataFrame(rows, "node long, shingles array<long>, component long"), 85)
+    found = {tuple(r) for r in pairs.collect()}
+    linked = {(a, b) for a in sets for b in sets if a < b and component[a] != component[b]
+              and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert {(302, 303), (300, 301), (0, 300)} <= linked <= found
+    assert len(found) < 2 * len(sets) + len(linked)
+
+
 @pytest.mark.parametrize("bucket_keys", [1, 3, 1_000_000])
 def test_exact_duplicates_equal_brute_force(spark, texts, bucket_keys):
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in texts.items()], DOCS)
